@@ -15,4 +15,13 @@ Subpackages:
 * ``streaming``  -- Structured Streaming variants of the incremental loads.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Functions of this package that run inside Python tasks (pandas UDFs,
+# mapInPandas steps) are shipped with the task by value, so executors need no
+# installed copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __all__ = ["config"]

@@ -259,26 +259,34 @@ class TableStore:
         primary_key: Sequence[str] | None = None,
         foreign_keys: Sequence[ForeignKey] = (),
         order: Sequence[Column | str] | None = None,
+        order_only: Sequence[str] = (),
     ) -> LoadResult:
         """Create or evolve the table from the batch, then insert.
 
         ``order`` decides which batch row is first (and last) per key; when
         omitted the non-key columns are used, so the outcome never depends on
-        how the batch happens to be partitioned.
+        how the batch happens to be partitioned.  Columns in ``order_only``
+        (landing position, page id) serve the order and are not stored.
         """
+        if order_only:
+            batch = batch.withColumn(
+                "__order", F.struct(*[F.col(c) if isinstance(c, str) else c for c in order or []])
+            ).drop(*order_only)
+            order = ["__order"]
         batch = conform_types(normalize_column_names(batch))
         keys = check_key_columns(batch, primary_key or [])
+        schema = T.StructType([f for f in batch.schema.fields if f.name != "__order"])
         spec = self.spec(name)
         new_cols: list[str] = []
         if spec is None:
-            spec = self.create(name, batch.schema, keys, foreign_keys)
+            spec = self.create(name, schema, keys, foreign_keys)
         else:
             stored = {f.name.lower() for f in spec.schema.fields}
-            added = [f for f in batch.schema.fields if f.name.lower() not in stored]
+            added = [f for f in schema.fields if f.name.lower() not in stored]
             spec = self.add_columns(spec, added)
             new_cols = [f.name for f in added]
         keys = spec.primary_key or keys
-        order = list(order) if order else ([c for c in batch.columns if c not in keys] or list(keys))
+        order = list(order) if order else ([c for c in schema.names if c not in keys] or list(keys))
 
         attempted = Observation()
         batch = batch.observe(attempted, F.count(F.lit(1)).alias("n"))

@@ -182,6 +182,8 @@ def export_report_csv(report: DataFrame, path: str) -> DataFrame:
         .option("encoding", "UTF-8")
         .option("nullValue", "")
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
     return (

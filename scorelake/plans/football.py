@@ -335,6 +335,49 @@ def pass_network_edges(events: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("passes"), F.avg("pass.length").alias("mean_length"))
 
 
+def _pagerank(pdf):
+    import numpy as np
+    import pandas as pd
+
+    team = int(pdf["team_id"].iloc[0])
+    nodes = np.unique(np.concatenate([pdf["passer_id"].to_numpy(), pdf["recipient_id"].to_numpy()]))
+    pos = {v: i for i, v in enumerate(nodes)}
+    n = len(nodes)
+    m = np.zeros((n, n))
+    for u, v, w in zip(pdf["passer_id"], pdf["recipient_id"], pdf["w"]):
+        m[pos[u], pos[v]] += float(w)
+    out = m.sum(axis=1)
+    has_out = out > 0
+    m[has_out] = m[has_out] / out[has_out, None]
+    rank = np.full(n, 1.0 / n)
+    for _ in range(10_000):
+        nxt = (1 - PAGERANK_DAMPING) / n + PAGERANK_DAMPING * (rank @ m + rank[~has_out].sum() / n)
+        done = np.abs(nxt - rank).sum() < 1e-14
+        rank = nxt
+        if done:
+            break
+    return pd.DataFrame({"team_id": team, "player_id": nodes.astype("int64"), "rank": rank / rank.sum()})
+
+
+PAGERANK_DAMPING = 0.85
+
+
+def pass_network_rank(events: DataFrame) -> DataFrame:
+    """PageRank of players in each team's completed-pass network.
+
+    Edges are pass counts summed over all matches (a partial aggregation, so
+    each team's network is at most squad-size squared edges whatever the
+    number of passes); each team's network is then solved by power iteration
+    in one pandas task per team.
+    """
+    edges = (
+        pass_network_edges(events)
+        .groupBy("team_id", "passer_id", "recipient_id")
+        .agg(F.sum("passes").alias("w"))
+    )
+    return edges.groupBy("team_id").applyInPandas(_pagerank, "team_id bigint, player_id bigint, rank double")
+
+
 def possession_summary(events: DataFrame) -> DataFrame:
     ev = distinct_events(events)
     g = ev.groupBy("match_id", F.col("possession_team.id").alias("team_id")).agg(

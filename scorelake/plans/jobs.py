@@ -446,3 +446,56 @@ def table_preview(spark: SparkSession, data_root: str, n: int = 10) -> DataFrame
 
 def load_counts_frame(spark: SparkSession, results) -> DataFrame:
     return load_results_frame(spark, results)
+
+
+# -- networks and models ----------------------------------------------------------------------
+def pass_network_rank(spark: SparkSession, data_root: str) -> DataFrame:
+    return football.pass_network_rank(_t(spark, data_root, "match_events"))
+
+
+def shot_make_probability_model(spark: SparkSession, data_root: str, train_season: str = "2022-23", score_season: str = SEASON) -> DataFrame:
+    from scorelake.plans import models
+
+    return models.shot_make_probability(_current(spark, data_root), train_season, score_season)
+
+
+def goal_probability_model(spark: SparkSession, data_root: str) -> DataFrame:
+    from scorelake.plans import models
+
+    return models.goal_probability(_t(spark, data_root, "match_events"))
+
+
+def player_shot_profile_clusters(spark: SparkSession, data_root: str, k: int = 5) -> DataFrame:
+    from scorelake.plans import models
+
+    return models.player_shot_profile_clusters(_current(spark, data_root), k)
+
+
+# -- streaming ----------------------------------------------------------------------------------
+def match_events_stream_load(spark: SparkSession, data_root: str, event_type: str = football.EVENT_TYPE, files_per_batch: int = 1) -> DataFrame:
+    """Stream the landed event files through the incremental event load until
+    everything landed is read; return the stored events."""
+    from scorelake.streaming.event_stream import landed_stream, start_event_stream
+
+    run = new_run_dir(spark, "event_stream")
+    store = TableStore(spark, f"{run}/store")
+    schema = _t(spark, data_root, "match_events").schema
+    source = landed_stream(spark, data_root, schema, "match_events.parquet", files_per_batch)
+    start_event_stream(source, store, f"{run}/checkpoint", "events", event_type).awaitTermination()
+    if not store.exists("events"):
+        return football.loaded_event_view(
+            football.reshape_event_documents(football.typed_events(_t(spark, data_root, "match_events"), event_type).limit(0))
+        )
+    return football.stored_events(store)
+
+
+def shot_chart_stream_counts(spark: SparkSession, data_root: str, files_per_batch: int = 1) -> DataFrame:
+    """Stream landed shot rows into running counts per player, season and zone."""
+    from scorelake.streaming.shot_counts import shot_counts, start_shot_count_stream
+    from scorelake.streaming.event_stream import landed_stream
+
+    run = new_run_dir(spark, "shot_stream")
+    schema = _t(spark, data_root, "shot_chart").schema
+    source = landed_stream(spark, data_root, schema, "shot_chart.parquet", files_per_batch)
+    start_shot_count_stream(source, f"{run}/counts", f"{run}/checkpoint").awaitTermination()
+    return shot_counts(spark, f"{run}/counts")

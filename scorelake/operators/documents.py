@@ -9,8 +9,7 @@ the only thing it compares against.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from scorelake.operators.tables import TableStore
 
@@ -35,9 +34,7 @@ def append_documents(store: TableStore, table: str, docs: DataFrame) -> int:
     else:
         have = {f.name.lower() for f in spec.schema.fields}
         spec = store.add_columns(spec, [f for f in docs.schema.fields if f.name.lower() not in have])
-    obs = Observation()
-    store.append(spec, docs.observe(obs, F.count(F.lit(1)).alias("n")))
-    return int(obs.get.get("n", 0))
+    return store.append(spec, docs)
 
 
 def insert_new_documents(store: TableStore, table: str, docs: DataFrame, key: str) -> int:

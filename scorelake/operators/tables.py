@@ -4,9 +4,11 @@ A stored table is a folder below a store root:
 
 * ``_spec/v=N/``   one small JSON document per version of the table's spec:
   columns and types, primary key, foreign keys and the data folder in use;
-* ``data-N/``      the Parquet files of that data version.
+* ``data-N/``      the Parquet files of that data version, one sub-folder
+  ``batch-<id>/`` per append.
 
-Appends add files to the current data folder.  A load that must change stored
+Appends add a sub-folder to the current data folder; the rows a load inserted
+are counted from its own sub-folder (a Parquet footer read).  A load that must change stored
 rows (filling newly added columns, cascading deletes) writes a complete new
 data folder and then a new spec version that points at it; readers follow the
 newest spec, so an interrupted rewrite leaves the previous version intact.
@@ -27,11 +29,12 @@ Rows with a NULL key part never conflict, as with a SQL primary key.
 from __future__ import annotations
 
 import json
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -182,7 +185,17 @@ class TableStore:
         return self._read(spec)
 
     def _read(self, spec: TableSpec) -> DataFrame:
-        return self.spark.read.schema(spec.schema).parquet(self._data_path(spec))
+        return (
+            self.spark.read.schema(spec.schema)
+            .option("recursiveFileLookup", "true")
+            .parquet(self._data_path(spec))
+        )
+
+    def _write_batch(self, spec: TableSpec, rows: DataFrame) -> int:
+        """Write rows as a new sub-folder of the data version; return how many."""
+        part = f"{self._data_path(spec)}/batch-{uuid.uuid4().hex}"
+        self._align(rows, spec.schema).write.mode("errorifexists").parquet(part)
+        return self.spark.read.parquet(part).count()
 
     # -- schema management --------------------------------------------------
     def create(
@@ -208,9 +221,7 @@ class TableStore:
             for fk in foreign_keys
         ]
         spec = TableSpec(name, schema, pk, fks, data="data-1", version=1)
-        self.spark.createDataFrame([], schema).write.mode("append").parquet(
-            self._data_path(spec)
-        )
+        self._write_batch(spec, self.spark.createDataFrame([], schema))
         self._write_spec(spec)
         return spec
 
@@ -233,12 +244,13 @@ class TableStore:
         """Write ``rows`` as a new data version, then publish it."""
         data = f"data-{spec.version + 1}"
         new = TableSpec(spec.name, spec.schema, spec.primary_key, spec.foreign_keys, data, spec.version + 1)
-        self._align(rows, spec.schema).write.mode("errorifexists").parquet(self._data_path(new))
+        self._write_batch(new, rows)
         self._write_spec(new)
         return new
 
-    def append(self, spec: TableSpec, rows: DataFrame) -> None:
-        self._align(rows, spec.schema).write.mode("append").parquet(self._data_path(spec))
+    def append(self, spec: TableSpec, rows: DataFrame) -> int:
+        """Append rows; returns the number appended."""
+        return self._write_batch(spec, rows)
 
     @staticmethod
     def _align(rows: DataFrame, schema: T.StructType) -> DataFrame:
@@ -288,21 +300,15 @@ class TableStore:
         keys = spec.primary_key or keys
         order = list(order) if order else ([c for c in schema.names if c not in keys] or list(keys))
 
-        attempted = Observation()
-        batch = batch.observe(attempted, F.count(F.lit(1)).alias("n"))
-        affected = Observation()
+        n_attempted = batch.count()
         if keys and new_cols:
             # Every batch row inserts or updates, so all of them count as affected.
-            merged = upsert_new_columns(self._read(spec), batch, keys, new_cols, order)
-            self.replace_data(spec, merged)
-            affected = attempted
+            self.replace_data(spec, upsert_new_columns(self._read(spec), batch, keys, new_cols, order))
+            n_affected = n_attempted
         elif keys:
-            rows = insert_ignore(self._read(spec), batch, keys, order)
-            self.append(spec, rows.observe(affected, F.count(F.lit(1)).alias("n")))
+            n_affected = self.append(spec, insert_ignore(self._read(spec), batch, keys, order))
         else:
-            self.append(spec, batch.observe(affected, F.count(F.lit(1)).alias("n")))
-        n_attempted = int(attempted.get.get("n", 0))
-        n_affected = int(affected.get.get("n", 0))
+            n_affected = self.append(spec, batch)
         return LoadResult(name, n_attempted, n_affected, tuple(new_cols))
 
 

@@ -37,7 +37,7 @@ from scorelake.operators.tables import (
     load_results_frame,
 )
 from scorelake.sources.landed import read_landed, scan_shots
-from scorelake.sources.result_sets import decode_result_set
+from scorelake.sources.result_sets import GAME_LOG_HEADERS, decode_result_set
 
 SEASON = "2023-24"
 SHOT_KEY = ["player_id", "team_id", "period", "minutes_remaining", "seconds_remaining", "loc_x", "loc_y"]
@@ -74,7 +74,7 @@ def game_log_rows(pages: DataFrame, season: str | None = None) -> DataFrame:
     """Decoded game-log rows with their page id, landing time and position."""
     if season is not None:
         pages = pages.filter(F.col("season") == season)
-    return decode_result_set(pages).drop("season")
+    return decode_result_set(pages, headers=GAME_LOG_HEADERS).drop("season")
 
 
 def game_log_batch(pages: DataFrame, season: str = SEASON) -> DataFrame:

@@ -14,6 +14,13 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Columns of the league game log, in payload order; later pages may add more.
+GAME_LOG_HEADERS = [
+    "SEASON_ID", "TEAM_ID", "TEAM_ABBREVIATION", "TEAM_NAME", "GAME_ID", "GAME_DATE", "MATCHUP", "WL",
+    "MIN", "FGM", "FGA", "FG_PCT", "FG3M", "FG3A", "FG3_PCT", "FTM", "FTA", "PTS", "PLUS_MINUS",
+    "VIDEO_AVAILABLE",
+]
+
 # Cell types of the league game log; other headers stay text.
 GAME_LOG_TYPES = {
     "team_id": "bigint",
@@ -65,8 +72,13 @@ def decode_result_set(
     headers: list[str] | None = None,
     carry: tuple[str, ...] = ("page_id", "season", "fetched_at"),
 ) -> DataFrame:
-    """Typed rows of a result set; column names are the headers lower-cased."""
-    headers = headers if headers is not None else header_order(pages)
+    """Typed rows of a result set; column names are the headers lower-cased.
+
+    ``headers`` fixes the leading columns (a declared layout); headers found
+    in the pages beyond those are appended in the order they appear.
+    """
+    found = header_order(pages)
+    headers = list(headers or []) + [h for h in found if h not in set(headers or [])]
     rows = exploded_rows(pages, carry)
     cols = []
     for h in headers:

@@ -7,6 +7,7 @@ temporary folder: on a cluster every executor must see the same files.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -15,11 +16,16 @@ from pyspark.sql import SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """Return the shared folder named by ``spark.checkpoint.dir``.
 
-    Raises when the session names none, since a default would be machine-local.
+    On a cluster the session must name one: a default would be machine-local.
+    A local-mode session (driver and executors in one process) without one
+    gets a fresh scratch folder, set as its checkpoint folder.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
+    if not path and spark.sparkContext.master.startswith("local"):
+        path = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+        spark.sparkContext.setCheckpointDir(path)
     if not path:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"

@@ -55,3 +55,12 @@ def earliest_per_key(df: DataFrame, keys: Sequence[str], version: str) -> DataFr
     """Keep the row with the smallest ``version`` per key."""
     w = Window.partitionBy(*keys).orderBy(F.col(version).asc())
     return df.withColumn(_RN, F.row_number().over(w)).filter(F.col(_RN) == 1).drop(_RN)
+
+
+def union_batches(batches: Sequence[DataFrame]) -> DataFrame:
+    """Concatenate batches by column name, keeping repeats; a column missing
+    from a batch (top-level or nested) reads NULL there."""
+    out = batches[0]
+    for b in batches[1:]:
+        out = out.unionByName(b, allowMissingColumns=True)
+    return out

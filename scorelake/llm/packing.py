@@ -28,37 +28,61 @@ from scorelake.llm.storage import stored
 #: The tokenizer's own split into words, digits and other marks, for lower-cased Latin-1 text.
 _LETTER, _DIGIT = "a-zªµºß-öø-ÿ", "0-9²³¹¼-¾"
 _MARKS = re.compile(rf"'s|'t|'re|'ve|'m|'ll|'d|[{_LETTER}]+|[{_DIGIT}]|[^ \t-\r\x85\xa0{_LETTER}{_DIGIT}]+")
-_CACHED_WORDS = 400_000
+_CACHED_WORDS = 600_000
+_ENCODED_TOGETHER = 50
 
 
 class CachedTokenizer:
     """Token ids of whole texts, with the ids of each word kept for the next text.
 
-    Texts in Latin-1 are split here as the tokenizer would split them; any other
-    text, and one that could hold a special token, goes to the tokenizer whole.
+    Texts in Latin-1 are split here as the tokenizer would split them, first at
+    white space, and the words not met before further; any other text, and
+    one that could hold a special token, goes to the tokenizer whole.
     """
 
     def __init__(self, path: str) -> None:
         self._tokenizer = Tokenizer.from_file(path)
-        self._ids: dict[str, bytes] = {}
+        vocabulary = self._tokenizer.get_vocab()
+        self._last_of_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self._last_of_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self._words: dict[str, bytes] = {}
+        self._marks: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
-        marks: list[list[str] | None] = []
-        for text in texts:
-            plain = "<|" not in text and not re.search(r"[^\x00-\xff]|[\x1c-\x1f]", text)
-            marks.append(_MARKS.findall(text.lower()) if plain else None)
-        if len(self._ids) > _CACHED_WORDS:
-            self._ids.clear()
-        new = list({m for found in marks if found for m in found if m not in self._ids})
-        for mark, encoded in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self._ids[mark] = np.array(encoded.ids, dtype="<u4").tobytes()
+        split = [text.lower().split() if _is_plain(text) else None for text in texts]
+        self._learn({word for words in split if words for word in words})
         return [
             np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u4")
-            if found is None
-            else np.frombuffer(b"".join(map(self._ids.__getitem__, found)), dtype="<u4")
-            for text, found in zip(texts, marks, strict=True)
+            if words is None
+            else np.frombuffer(b"".join(map(self._words.__getitem__, words)), dtype="<u4")
+            for text, words in zip(texts, split, strict=True)
         ]
 
+    def _learn(self, words: set[str]) -> None:
+        if len(self._words) > _CACHED_WORDS:
+            self._words.clear()
+        if len(self._marks) > _CACHED_WORDS:
+            self._marks.clear()
+        new = {word: _MARKS.findall(word) for word in words if word not in self._words}
+        marks = list({mark for found in new.values() for mark in found if mark not in self._marks})
+        groups = [marks[i : i + _ENCODED_TOGETHER] for i in range(0, len(marks), _ENCODED_TOGETHER)]
+        encoded = self._tokenizer.encode_batch_fast([" ".join(g) for g in groups], add_special_tokens=False)
+        for group, together in zip(groups, encoded, strict=True):
+            ids = np.array(together.ids, dtype="<u4").tobytes()
+            ends = (4 * np.flatnonzero(self._last_of_word[together.ids]) + 4).tolist()
+            self._marks.update(zip(group, (ids[a:b] for a, b in zip([0, *ends], ends)), strict=True))
+        for word, found in new.items():
+            self._words[word] = b"".join([self._marks[mark] for mark in found])
+
+
+def _is_plain(text: str) -> bool:
+    """Whether the text is Latin-1 and free of special tokens and of controls that only Python takes for space."""
+    try:
+        text.encode("latin-1")
+    except UnicodeEncodeError:
+        return False
+    return not any(mark in text for mark in ("<|", "\x1c", "\x1d", "\x1e", "\x1f"))
+
 
 _tokenizers: dict[str, CachedTokenizer] = {}
 

@@ -32,6 +32,8 @@ from scorelake.llm.storage import stored
 BANDS, BAND_SAMPLES = 32, 5
 SAMPLES = BANDS * BAND_SAMPLES
 SKETCH_BITS = 512
+#: Up to so many ids (8 bytes each) are sent to the executors to look texts up.
+_BROADCAST_IDS = 2_000_000
 
 _RANDOM = np.random.default_rng(7)
 _SALTS = _RANDOM.integers(0, 2**32, (SAMPLES, 1), dtype=np.uint32)
@@ -98,6 +100,9 @@ def _shingle_sets(docs: DataFrame, ids: DataFrame, id_col: str, text_col: str, w
             yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(sets, pa.list_(pa.int64()))], ["id", "shingles"])
 
     rows = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
+    ids = stored(ids, "wanted-ids")
+    if ids.count() <= _BROADCAST_IDS:  # beyond it, the texts are shuffled
+        ids = F.broadcast(ids)
     return rows.join(ids, "id", "left_semi").mapInArrow(run, "id long, shingles array<long>")
 
 
@@ -108,6 +113,73 @@ def _differing_bits(a: str, b: str) -> Column:
     return total
 
 
+def _near_pairs(group: Group, left: np.ndarray, right: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs in different groups whose sketches differ in at most ``limit`` bits, the closest first."""
+    words = np.stack(group["sketch"]).view(np.uint64)
+    apart = np.zeros((len(left), len(right)), dtype=np.uint16)
+    for i in range(words.shape[1]):
+        apart += np.bitwise_count(words[left, i][:, None] ^ words[right, i][None, :])
+    label = group["group_id"]
+    a, b = np.nonzero((apart <= limit) & (label[left][:, None] != label[right][None, :]))
+    if left is right:
+        a, b = a[a < b], b[a < b]
+    order = np.argsort(apart[a, b], kind="stable")
+    return left[a[order]], right[b[order]]
+
+
+def _rows_with_open_pairs(placed: DataFrame, limit: int) -> DataFrame:
+    """``id, bucket`` of documents that share a band with a similar one of another group.
+
+    A pair counts only in the first band it shares.
+    """
+    rows = placed.select("id", "group_id", F.posexplode("bands").alias("band_no", "bucket"))
+    open_buckets = (
+        rows.groupBy("bucket").agg(F.min("group_id").alias("low"), F.max("group_id").alias("high"))
+        .filter("low != high").select("bucket")
+    )
+
+    def compare(group: Group, left: np.ndarray, right: np.ndarray) -> pa.RecordBatch | None:
+        a, b = _near_pairs(group, left, right, limit)
+        bands, band = np.stack(group["bands"]), int(group["band_no"][0])
+        for earlier in range(band if len(a) else 0):
+            new = bands[a, earlier] != bands[b, earlier]
+            a, b = a[new], b[new]
+        met = np.unique(np.append(a, b))
+        return pa.RecordBatch.from_arrays([pa.array(group["id"][met]), pa.array(bands[met, band])], ["id", "bucket"]) if len(met) else None
+
+    rows = rows.join(open_buckets, "bucket", "left_semi").join(placed.select("id", "bands", "sketch"), "id")
+    return compare_in_buckets(rows, compare, "id long, bucket long").distinct()
+
+
+def _links_between_groups(rows: DataFrame, limit: int, min_percent: int) -> DataFrame:
+    """Confirmed links ``a, b`` between groups, enough to join all that belong together.
+
+    Similar documents are held against each other on their full shingle sets,
+    except where links found just before already join them.
+    """
+
+    def compare(group: Group, left: np.ndarray, right: np.ndarray) -> pa.RecordBatch | None:
+        sets, found = group["shingles"], []
+        parent = np.unique(group["group_id"], return_inverse=True)[1].tolist()
+        top = list(range(len(parent)))
+
+        def root(x: int) -> int:
+            while top[x] != x:
+                top[x] = x = top[top[x]]
+            return x
+
+        for a, b in zip(*(x.tolist() for x in _near_pairs(group, left, right, limit)), strict=True):
+            one, other = root(parent[a]), root(parent[b])
+            if one != other:
+                common = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
+                if 100 * common >= min_percent * (len(sets[a]) + len(sets[b]) - common):
+                    top[one] = other
+                    found.append((group["id"][a], group["id"][b]))
+        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found, strict=True)], ["a", "b"]) if found else None
+
+    return compare_in_buckets(rows, compare, "a long, b long", block_rows=256)
+
+
 def near_duplicates(
     docs: DataFrame,
     id_col: str = "doc_id",
@@ -158,29 +230,16 @@ def near_duplicates(
     links = confirmed(stored(near.select(F.col("lead").alias("a"), F.col("id").alias("b")), "star-pairs"))
 
     groups = connected_components(links)
-    placed = single.join(groups, "id", "left").select("id", "bands", "sketch", F.coalesce("component", "id").alias("group_id"))
-    placed = stored(placed, "placed")
-    open_rows = placed.select("id", "group_id", F.explode("bands").alias("bucket"))
-    mixed_buckets = open_rows.groupBy("bucket").agg(F.min("group_id").alias("low"), F.max("group_id").alias("high")).filter("low != high").select("bucket")
-    open_rows = open_rows.join(mixed_buckets, "bucket", "left_semi").join(sketches, "id")
+    placed = stored(single.join(groups, "id", "left").select("id", "bands", "sketch", F.coalesce("component", "id").alias("group_id")), "placed")
     # Four standard deviations of the sampled similarity below the threshold.
     share = min_percent / 100
     limit = most_differing_bits(max(0.0, share - 4 * math.sqrt(share * (1 - share) / SAMPLES)))
-
-    def compare(group: Group, left: np.ndarray, right: np.ndarray) -> pa.RecordBatch | None:
-        words = np.stack(group["sketch"]).view(np.uint64)
-        apart = np.zeros((len(left), len(right)), dtype=np.uint16)
-        for i in range(words.shape[1]):
-            apart += np.bitwise_count(words[left, i][:, None] ^ words[right, i][None, :])
-        ids, label = group["id"], group["group_id"]
-        a, b = np.nonzero((apart <= limit) & (label[left][:, None] != label[right][None, :]))
-        a, b = ids[left[a]], ids[right[b]]
-        if left is right:
-            a, b = a[a < b], b[a < b]
-        return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], ["a", "b"]) if len(a) else None
-
-    between = stored(compare_in_buckets(open_rows, compare, "a long, b long").distinct(), "open-pairs")
-    components = connected_components(copies.unionByName(links).unionByName(confirmed(between)))
+    open_rows = stored(_rows_with_open_pairs(placed, limit), "open-rows")
+    sets = _shingle_sets(docs, open_rows.select("id").distinct(), id_col, text_col, width)
+    rows = open_rows.join(sets, "id").join(placed.select("id", "sketch", "group_id"), "id")
+    between = stored(_links_between_groups(rows, limit, min_percent), "open-links")
+    links = links.unionByName(between)
+    components = connected_components(copies.unionByName(links))
     component = F.coalesce("component", "id")
     return signed.join(components, "id", "left").select(
         "id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("id") == component, F.lit(True)).alias("kept")

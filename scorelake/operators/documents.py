@@ -26,14 +26,13 @@ def append_documents(store: TableStore, table: str, docs: DataFrame) -> int:
     """Append documents as they are; returns the number appended.
 
     Creates the collection from the documents' schema on first use; later
-    documents bringing new top-level fields add columns.
+    documents may bring new fields at any level.
     """
     spec = store.spec(table)
     if spec is None:
         spec = store.create(table, docs.schema)
     else:
-        have = {f.name.lower() for f in spec.schema.fields}
-        spec = store.add_columns(spec, [f for f in docs.schema.fields if f.name.lower() not in have])
+        spec = store.extend(spec, docs.schema)
     return store.append(spec, docs)
 
 

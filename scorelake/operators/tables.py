@@ -4,7 +4,7 @@ A stored table is a folder below a store root:
 
 * ``_spec/v=N/``   one small JSON document per version of the table's spec:
   columns and types, primary key, foreign keys and the data folder in use;
-* ``data-N/``      the Parquet files of that data version, one sub-folder
+* ``data-N-ID/``   the Parquet files of that data version, one sub-folder
   ``batch-<id>/`` per append.
 
 Appends add a sub-folder to the current data folder; the rows a load inserted
@@ -12,6 +12,9 @@ are counted from its own sub-folder (a Parquet footer read).  A load that must c
 rows (filling newly added columns, cascading deletes) writes a complete new
 data folder and then a new spec version that points at it; readers follow the
 newest spec, so an interrupted rewrite leaves the previous version intact.
+Every attempt writes to folders of its own, so what a stopped one left behind
+is never read and never in the way; columns and the data that fill them are
+published together.
 Older data folders are left for the operator to clean up.  One writer per
 table is assumed.
 
@@ -31,7 +34,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -137,6 +140,36 @@ def check_key_columns(df: DataFrame, keys: Sequence[str]) -> list[str]:
     return [lookup[k.replace(" ", "_").lower()] for k in keys]
 
 
+def merged_type(stored: T.DataType, new: T.DataType) -> T.DataType:
+    """The stored type with the fields, at any level, that only the new one has."""
+    if isinstance(stored, T.ArrayType) and isinstance(new, T.ArrayType):
+        return T.ArrayType(merged_type(stored.elementType, new.elementType), stored.containsNull)
+    if not (isinstance(stored, T.StructType) and isinstance(new, T.StructType)):
+        return stored
+    arriving = {f.name.lower(): f for f in new.fields}
+    fields = [
+        T.StructField(f.name, merged_type(f.dataType, arriving.pop(f.name.lower(), f).dataType), f.nullable) for f in stored.fields
+    ]
+    return T.StructType(fields + [T.StructField(f.name, f.dataType, True) for f in arriving.values()])
+
+
+def as_type(value: Column, have: T.DataType, want: T.DataType) -> Column:
+    """``value`` as type ``want``: nested fields matched by name, no fraction cut off."""
+    if isinstance(want, T.StructType) and isinstance(have, T.StructType):
+        given = {f.name.lower(): f for f in have.fields}
+        parts = [
+            (as_type(value[given[f.name.lower()].name], given[f.name.lower()].dataType, f.dataType) if f.name.lower() in given else F.lit(None).cast(f.dataType)).alias(f.name)
+            for f in want.fields
+        ]
+        return F.when(value.isNotNull(), F.struct(*parts))
+    if isinstance(want, T.ArrayType) and isinstance(have, T.ArrayType):
+        return value if have == want else F.transform(value, lambda x: as_type(x, have.elementType, want.elementType))
+    if isinstance(want, T.IntegralType) and isinstance(have, T.FractionalType):
+        whole = value.isNull() | (value == F.floor(value))
+        return F.when(whole, value.cast(want)).otherwise(F.raise_error(F.concat(F.lit("a whole-number column cannot hold "), value.cast("string"))))
+    return value.cast(want)
+
+
 class TableStore:
     """Tables below one root folder, each with a spec and versioned data."""
 
@@ -163,6 +196,8 @@ class TableStore:
             if "PATH_NOT_FOUND" in str(e) or "Path does not exist" in str(e):
                 return None
             raise
+        if "v" not in specs.columns:  # only folders of unfinished writes
+            return None
         row = specs.orderBy(F.col("v").desc()).select("value").limit(1).collect()
         return TableSpec.from_json(row[0][0]) if row else None
 
@@ -174,7 +209,7 @@ class TableStore:
             self.spark.createDataFrame([(spec.to_json(),)], "value string")
             .coalesce(1)
             .write.mode("errorifexists")
-            .text(f"{self._spec_root(spec.name)}/v={spec.version}")
+            .text(f"{self._spec_root(spec.name)}/v={spec.version}/attempt=a{uuid.uuid4().hex}")
         )
 
     # -- reading ------------------------------------------------------------
@@ -220,30 +255,24 @@ class TableStore:
             )
             for fk in foreign_keys
         ]
-        spec = TableSpec(name, schema, pk, fks, data="data-1", version=1)
+        spec = TableSpec(name, schema, pk, fks, data=f"data-1-{uuid.uuid4().hex[:12]}", version=1)
         self._write_batch(spec, self.spark.createDataFrame([], schema))
         self._write_spec(spec)
         return spec
 
-    def add_columns(self, spec: TableSpec, fields: Sequence[T.StructField]) -> TableSpec:
-        """Add columns to a table; stored rows read NULL in them."""
-        if not fields:
+    def extend(self, spec: TableSpec, schema: T.StructType) -> TableSpec:
+        """Add the columns and nested fields that only ``schema`` has; stored rows read NULL in them."""
+        wider = merged_type(spec.schema, schema)
+        if wider == spec.schema:
             return spec
-        new = TableSpec(
-            spec.name,
-            T.StructType(list(spec.schema.fields) + [T.StructField(f.name, f.dataType, True) for f in fields]),
-            spec.primary_key,
-            spec.foreign_keys,
-            spec.data,
-            spec.version + 1,
-        )
+        new = replace(spec, schema=wider, version=spec.version + 1)
         self._write_spec(new)
         return new
 
-    def replace_data(self, spec: TableSpec, rows: DataFrame) -> TableSpec:
-        """Write ``rows`` as a new data version, then publish it."""
-        data = f"data-{spec.version + 1}"
-        new = TableSpec(spec.name, spec.schema, spec.primary_key, spec.foreign_keys, data, spec.version + 1)
+    def replace_data(self, spec: TableSpec, rows: DataFrame, schema: T.StructType | None = None) -> TableSpec:
+        """Write ``rows`` as a new data version, then publish it (with a new ``schema``, if given)."""
+        version = spec.version + 1
+        new = replace(spec, schema=schema or spec.schema, data=f"data-{version}-{uuid.uuid4().hex[:12]}", version=version)
         self._write_batch(new, rows)
         self._write_spec(new)
         return new
@@ -254,13 +283,16 @@ class TableStore:
 
     @staticmethod
     def _align(rows: DataFrame, schema: T.StructType) -> DataFrame:
-        """Columns by name in the table's order and types; absent ones NULL."""
+        """Columns and nested fields by name in the table's order and types; absent ones NULL.
+
+        A value that its column's type cannot hold raises an error.
+        """
         have = {c.lower(): c for c in rows.columns}
         cols = []
         for f in schema.fields:
             src = have.get(f.name.lower())
-            c = F.col(f"`{src}`") if src is not None else F.lit(None)
-            cols.append(c.cast(f.dataType).alias(f.name))
+            c = F.lit(None).cast(f.dataType) if src is None else as_type(F.col(f"`{src}`"), rows.schema[src].dataType, f.dataType)
+            cols.append(c.alias(f.name))
         return rows.select(*cols)
 
     # -- loads ----------------------------------------------------------------
@@ -295,15 +327,18 @@ class TableStore:
         else:
             stored = {f.name.lower() for f in spec.schema.fields}
             added = [f for f in schema.fields if f.name.lower() not in stored]
-            spec = self.add_columns(spec, added)
             new_cols = [f.name for f in added]
+            if not (keys or spec.primary_key) or not added:
+                spec = self.extend(spec, schema)
         keys = spec.primary_key or keys
         order = list(order) if order else ([c for c in schema.names if c not in keys] or list(keys))
 
         n_attempted = batch.count()
         if keys and new_cols:
             # Every batch row inserts or updates, so all of them count as affected.
-            self.replace_data(spec, upsert_new_columns(self._read(spec), batch, keys, new_cols, order))
+            wider = merged_type(spec.schema, schema)
+            stored_rows = self._read(replace(spec, schema=wider))
+            self.replace_data(spec, upsert_new_columns(stored_rows, batch, keys, new_cols, order), wider)
             n_affected = n_attempted
         elif keys:
             n_affected = self.append(spec, insert_ignore(self._read(spec), batch, keys, order))
@@ -320,12 +355,14 @@ def insert_ignore(
 ) -> DataFrame:
     """Batch rows to append under keyed-insert semantics.
 
-    First row per key in ``order``; keys already stored are skipped (a left
-    anti join on the stored key columns only).  NULL key parts never match.
+    First row per key in ``order``; keys already stored are skipped.  Only the
+    stored keys that the batch holds too are looked at, so a small batch is sent to
+    the stored keys instead of shuffling them.  NULL key parts never match.
     """
     rows = first_per_key(batch, keys, order)
     if stored is not None:
-        rows = rows.join(stored.select(*keys), on=list(keys), how="left_anti")
+        known = stored.select(*keys).join(batch.select(*keys), on=list(keys), how="left_semi")
+        rows = rows.join(known, on=list(keys), how="left_anti")
     return rows
 
 

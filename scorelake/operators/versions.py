@@ -33,13 +33,11 @@ def first_per_key(
     primary key; they all pass through unless ``merge_null_keys`` is set.
     """
     w = Window.partitionBy(*keys).orderBy(*_as_cols(order))
-    rn = F.row_number().over(w)
-    if not merge_null_keys:
-        any_null = F.lit(False)
-        for k in keys:
-            any_null = any_null | F.col(k).isNull()
-        rn = F.when(any_null, F.lit(1)).otherwise(rn)
-    return df.withColumn(_RN, rn).filter(F.col(_RN) == 1).drop(_RN)
+    any_null = F.lit(False)
+    for k in [] if merge_null_keys else keys:
+        any_null = any_null | F.col(k).isNull()
+    first = df.filter(~any_null).withColumn(_RN, F.row_number().over(w)).filter(F.col(_RN) == 1).drop(_RN)
+    return first if merge_null_keys else first.unionByName(df.filter(any_null))
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], version: str) -> DataFrame:

@@ -159,11 +159,12 @@ def load_match_events(
         typed = typed.join(match_ids.select("match_id").distinct(), "match_id", "left_semi")
     batch = reshape_event_documents(one_per_id(typed))
     violations = location_violations(typed)
+    known = stored_keys(store, events_table, "id")
+    fresh = batch if known is None else batch.join(known, "id", "left_anti")
+    new_ids = fresh.select("id", "match_id").checkpoint(eager=True)  # before they are stored
     inserted = insert_new_documents(store, events_table, batch, "id")
-    files = match_ids if match_ids is not None else typed.select("match_id").distinct()
-    stored = store.read(events_table).select("id", "match_id")
-    in_run = stored.join(files.select("match_id").distinct(), "match_id", "left_semi")
-    outcomes = _outcomes(typed.select("match_id", "id"), in_run, files.select("match_id").distinct())
+    files = match_ids if match_ids is not None else with_match_id(match_events.select("file_path"))
+    outcomes = _outcomes(typed.select("match_id", "id"), new_ids, files.select("match_id").distinct())
     return EventLoadReport(False, 0, inserted, violations, outcomes)
 
 
@@ -356,6 +357,8 @@ def _pagerank(pdf):
         rank = nxt
         if done:
             break
+    else:
+        raise ValueError(f"the ranks of team {team} have not settled")
     return pd.DataFrame({"team_id": team, "player_id": nodes.astype("int64"), "rank": rank / rank.sum()})
 
 

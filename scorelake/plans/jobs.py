@@ -152,11 +152,18 @@ def _ranked_names(report: DataFrame, column: str) -> list[str]:
     return [r[column] for r in rows]
 
 
+def _with_defaults(report: DataFrame, column: str, a: str | None, b: str | None) -> tuple[str, str]:
+    """The given names, each missing one filled in with the top name that is not taken."""
+    free = [name for name in _ranked_names(report, column) if name not in (a, b)]
+    first = a or free.pop(0)
+    return first, b or free[0]
+
+
 def team_head_to_head_by_zone(spark: SparkSession, data_root: str, team_a: str | None = None, team_b: str | None = None) -> DataFrame:
     """Default teams: the two with the most report attempts."""
     report = zone_shooting_report(spark, data_root)
     if team_a is None or team_b is None:
-        team_a, team_b = _ranked_names(report, "team_name")
+        team_a, team_b = _with_defaults(report, "team_name", team_a, team_b)
     return zone_report.head_to_head(report, "team_name", team_a, team_b)
 
 
@@ -164,7 +171,7 @@ def player_head_to_head_by_zone(spark: SparkSession, data_root: str, player_a: s
     """Default players: the two names with the most report attempts."""
     report = zone_shooting_report(spark, data_root)
     if player_a is None or player_b is None:
-        player_a, player_b = _ranked_names(report, "player_name")
+        player_a, player_b = _with_defaults(report, "player_name", player_a, player_b)
     return zone_report.head_to_head(report, "player_name", player_a, player_b)
 
 
@@ -480,7 +487,7 @@ def match_events_stream_load(spark: SparkSession, data_root: str, event_type: st
     run = new_run_dir(spark, "event_stream")
     store = TableStore(spark, f"{run}/store")
     schema = _t(spark, data_root, "match_events").schema
-    source = landed_stream(spark, data_root, schema, "match_events.parquet", files_per_batch)
+    source = landed_stream(spark, f"{data_root}/match_events.parquet*", schema, files_per_batch)
     start_event_stream(source, store, f"{run}/checkpoint", "events", event_type).awaitTermination()
     if not store.exists("events"):
         return football.loaded_event_view(
@@ -496,6 +503,6 @@ def shot_chart_stream_counts(spark: SparkSession, data_root: str, files_per_batc
 
     run = new_run_dir(spark, "shot_stream")
     schema = _t(spark, data_root, "shot_chart").schema
-    source = landed_stream(spark, data_root, schema, "shot_chart.parquet", files_per_batch)
+    source = landed_stream(spark, f"{data_root}/shot_chart.parquet*", schema, files_per_batch)
     start_shot_count_stream(source, f"{run}/counts", f"{run}/checkpoint").awaitTermination()
     return shot_counts(spark, f"{run}/counts")

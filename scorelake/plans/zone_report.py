@@ -175,12 +175,13 @@ def materialize_report(report: DataFrame, path: str) -> DataFrame:
 
 def export_report_csv(report: DataFrame, path: str) -> DataFrame:
     """Write the report as a headed, UTF-8, comma-separated CSV folder and read it back
-    with the report's column types (NULL is an empty field)."""
+    with the report's column types (NULL is an empty field, inner quotes are doubled)."""
     (
         report.write.mode("errorifexists")
         .option("header", True)
         .option("encoding", "UTF-8")
         .option("nullValue", "")
+        .option("escape", '"')
         .option("emptyValue", '""')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -191,5 +192,6 @@ def export_report_csv(report: DataFrame, path: str) -> DataFrame:
         .option("header", True)
         .option("encoding", "UTF-8")
         .option("nullValue", "")
+        .option("escape", '"')
         .csv(path)
     )

@@ -7,7 +7,8 @@ file and reshaped like the batch load, then merged into the stored events:
 * an id already stored under a *higher* match id is replaced by the copy of
   the lower match, so the result does not depend on arrival order.
 
-Off-pitch locations of every micro-batch are appended to a violations table.
+Off-pitch locations of every micro-batch are appended to a violations table,
+once per epoch: a replayed micro-batch reports nothing twice.
 """
 
 from __future__ import annotations
@@ -22,18 +23,20 @@ from scorelake.operators.tables import TableStore
 from scorelake.plans.football import EVENT_TYPE, one_per_id, reshape_event_documents, typed_events
 
 
-def landed_stream(spark: SparkSession, folder: str, schema, file_glob: str | None = None, files_per_batch: int = 1) -> DataFrame:
-    """A stream of Parquet files landing in ``folder`` (optionally only names matching ``file_glob``)."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    return reader.parquet(folder)
+def landed_stream(spark: SparkSession, path: str, schema, files_per_batch: int = 1) -> DataFrame:
+    """A stream of the Parquet files landing at ``path``.
 
+    ``path`` may be a pattern; ``{table}.parquet*`` reads a table stored as one
+    file as well as a folder of part files.
+    """
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
-def merge_event_batch(store: TableStore, events_table: str, batch: DataFrame, event_type: str = EVENT_TYPE, violations_table: str = "violations") -> None:
+
+def merge_event_batch(store: TableStore, events_table: str, batch: DataFrame, event_type: str = EVENT_TYPE, violations_table: str = "violations", epoch: int = 0) -> None:
     typed = typed_events(batch, event_type)
     best = reshape_event_documents(one_per_id(typed))
-    append_documents(store, violations_table, location_violations(typed))
+    if not store.exists(violations_table) or store.read(violations_table).filter(F.col("epoch") == epoch).isEmpty():
+        append_documents(store, violations_table, location_violations(typed).withColumn("epoch", F.lit(epoch).cast("long")))
     spec = store.spec(events_table)
     if spec is None:
         append_documents(store, events_table, best)
@@ -59,7 +62,7 @@ def start_event_stream(
 ) -> StreamingQuery:
     """Start the load; with ``available_now`` it stops once everything landed is read."""
     writer = source.writeStream.foreachBatch(
-        lambda df, _epoch: merge_event_batch(store, events_table, df, event_type)
+        lambda df, epoch: merge_event_batch(store, events_table, df, event_type, epoch=epoch)
     ).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()

@@ -1,21 +1,24 @@
 """Running shot counts per player, season and zone while shot rows land.
 
 Only the latest version of each shot event counts.  Every micro-batch writes
-one log entry (a Parquet folder ``log/epoch=N``) holding
+one log entry (a Parquet folder ``log/epoch=N/attempt=ID``) holding
 
 * the shot versions that became current in this batch, and
 * count deltas: +1 for the new current version's group, -1 for the group of
   the version it replaced (a correction can move a make to a miss, or a shot
   to another zone).
 
-The counts are the sum of all deltas.  A replayed epoch whose entry already
-exists is skipped, and a batch looks up earlier versions only in the entries
+An entry counts once ``done/epoch=N`` names its attempt, which is written last, so
+what a stopped attempt leaves behind is never read.  The counts are the
+sum of all deltas.  A replayed epoch that is done is skipped, and a batch looks up earlier versions only in the entries
 of earlier epochs, so replays neither double nor lose a contribution.
 Verbatim repeats and versions older than the current one change nothing.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,24 +36,28 @@ LOG_SCHEMA = (
 
 
 def _read_log(spark: SparkSession, root: str) -> DataFrame | None:
-    try:
-        return spark.read.schema(LOG_SCHEMA + ", epoch bigint").parquet(f"{root}/log")
-    except AnalysisException:
+    done = _done_attempts(spark, root)
+    if done is None:
         return None
+    log = spark.read.schema(LOG_SCHEMA + ", epoch bigint, attempt string").parquet(f"{root}/log")
+    return log.join(done, ["epoch", "attempt"], "left_semi")
 
 
-def _entry_exists(spark: SparkSession, root: str, epoch: int) -> bool:
+def _done_attempts(spark: SparkSession, root: str) -> DataFrame | None:
+    """The attempt that completed each epoch, or None before the first."""
     try:
-        spark.read.parquet(f"{root}/log/epoch={epoch}")
-        return True
+        done = spark.read.schema("value string, epoch bigint").text(f"{root}/done")
     except AnalysisException:
-        return False
+        return None
+    return done.select("epoch", F.col("value").alias("attempt"))
 
 
 def merge_shot_batch(root: str, batch: DataFrame, epoch: int) -> None:
     spark = batch.sparkSession
-    if _entry_exists(spark, root, epoch):
+    done = _done_attempts(spark, root)
+    if done is not None and not done.filter(F.col("epoch") == epoch).isEmpty():
         return
+    attempt = f"a{uuid.uuid4().hex}"
     made = F.when(F.col("shot_made_flag") == 1, 1).otherwise(0).cast("bigint")
     new = latest_per_key(batch, KEY, "fetched_at").select(*KEY, "fetched_at", *GROUP, made.alias("made"))
     log = _read_log(spark, root)
@@ -79,8 +86,9 @@ def merge_shot_batch(root: str, batch: DataFrame, epoch: int) -> None:
     )
     entry = versions.unionByName(deltas, allowMissingColumns=True)
     entry.select(*[F.col(c) for c in spark.createDataFrame([], LOG_SCHEMA).columns]).write.mode("errorifexists").parquet(
-        f"{root}/log/epoch={epoch}"
+        f"{root}/log/epoch={epoch}/attempt={attempt}"
     )
+    spark.createDataFrame([(attempt,)], "value string").coalesce(1).write.mode("append").text(f"{root}/done/epoch={epoch}")
     j.unpersist()
 
 

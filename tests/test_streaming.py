@@ -3,14 +3,15 @@ and batch split, and a restart from the saved progress changes nothing."""
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from scorelake.config import new_run_dir
 from scorelake.operators.tables import TableStore
-from scorelake.plans import football
+from scorelake.plans import football, jobs
 from scorelake.plans.shooting import current_shots
 from scorelake.streaming.event_stream import landed_stream, start_event_stream
-from scorelake.streaming.shot_counts import shot_counts, start_shot_count_stream
+from scorelake.streaming.shot_counts import merge_shot_batch, shot_counts, start_shot_count_stream
 from tests.test_events import _events
 
 
@@ -62,3 +63,27 @@ def test_shot_counts_honour_corrections_across_batches(spark):
     start_shot_count_stream(landed_stream(spark, f"{run}/landing/*", frames[0].schema), f"{run}/counts", f"{run}/ck").awaitTermination()
     again = sorted(tuple(r) for r in shot_counts(spark, f"{run}/counts").select("player_id", "season", "shot_zone_basic", "attempts", "made").collect())
     assert again == want
+
+
+@pytest.mark.parametrize("as_folder", [False, True])
+def test_streaming_jobs_read_files_and_folders(spark, sf_small, as_folder):
+    root = sf_small
+    if as_folder:
+        root = new_run_dir(spark, "t_folders")
+        for table in ("match_events", "shot_chart"):
+            spark.read.parquet(f"{sf_small}/{table}.parquet").repartition(3).write.parquet(f"{root}/{table}.parquet")
+    events = jobs.match_events_stream_load(spark, root)
+    assert sorted(r.id for r in events.select("id").collect()) == sorted(r.id for r in jobs.match_events_load(spark, root).select("id").collect())
+    counted = jobs.shot_chart_stream_counts(spark, root).agg(F.sum("attempts")).first()[0]
+    assert counted == jobs.shot_latest_version(spark, root).count()
+
+
+def test_a_stopped_epoch_is_written_again(spark):
+    root = new_run_dir(spark, "t_epoch")
+    batch = spark.createDataFrame([_shot("g1", 1, 7, "Mid-Range", 1, 0)], SHOT_SCHEMA)
+    merge_shot_batch(root, batch, 0)
+    log = spark.read.parquet(f"{root}/log").drop("epoch", "attempt")
+    log.write.parquet(f"{root}/log/epoch=1/attempt=stopped")  # an attempt that ended before it was done
+    for _ in range(2):
+        merge_shot_batch(root, spark.createDataFrame([_shot("g1", 2, 7, "Mid-Range", 0, 0)], SHOT_SCHEMA), 1)
+    assert [(r.attempts, r.made) for r in shot_counts(spark, root).collect()] == [(2, 1)]

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from scorelake.operators.documents import append_documents
 from scorelake.operators.tables import TableStore
 
 
@@ -81,3 +82,37 @@ def test_column_names_are_normalized(spark, store_root):
     store.load("t", df, ["player_id"])
     assert store.read("t").columns == ["home_team", "player_id", "a-b"]
     assert F is not None
+
+
+def test_nested_fields_are_matched_by_name_and_new_ones_kept(spark, store_root):
+    store = TableStore(spark, store_root)
+    append_documents(store, "d", spark.sql("SELECT 1L AS id, struct(1L AS a, 2L AS b) AS s"))
+    append_documents(store, "d", spark.sql("SELECT 2L AS id, struct(20L AS b, 10L AS a, 'new' AS c) AS s"))
+    assert sorted((r.id, r.s.a, r.s.b, r.s.c) for r in store.read("d").collect()) == [(1, 1, 2, None), (2, 10, 20, "new")]
+
+
+def test_fraction_in_a_whole_number_column_is_refused(spark, store_root):
+    store = TableStore(spark, store_root)
+    store.load("t", spark.createDataFrame([(1, 1)], "k long, n long"), ["k"])
+    with pytest.raises(Exception, match="cannot hold 1.9"):
+        store.load("t", spark.createDataFrame([(2, 1.9)], "k long, n double"), ["k"])
+    store.load("t", spark.createDataFrame([(3, 2.0)], "k long, n double"), ["k"])
+    assert rows(store.read("t"), "k", "n") == [(1, 1), (3, 2)]
+
+
+@pytest.mark.parametrize("stop_at", ["_write_batch", "_write_spec"])
+def test_stopped_backfill_can_be_run_again(spark, store_root, monkeypatch, stop_at):
+    store = TableStore(spark, store_root)
+    store.load("t", spark.createDataFrame([(1, "a"), (2, "b")], "k long, v string"), ["k"])
+    batch = spark.createDataFrame([(1, "x", "new")], "k long, v string, w string")
+
+    def stopped(self, *args):
+        real(self, *args) if stop_at == "_write_batch" else None
+        raise RuntimeError("stopped")
+
+    real = getattr(TableStore, stop_at)
+    with monkeypatch.context() as m, pytest.raises(RuntimeError, match="stopped"):
+        m.setattr(TableStore, stop_at, stopped)
+        store.load("t", batch, ["k"])
+    store.load("t", batch, ["k"])
+    assert rows(store.read("t"), "k", "v", "w") == [(1, "a", "new"), (2, "b", None)]

@@ -193,7 +193,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
                 batch = whole.slice(start, end - start)
                 texts = [t if t and _LETTER.search(t) else "" for t in batch.column("text").to_pylist()]
                 owner, chances = model.word_chances(texts)
-                share = np.stack([np.bincount(owner, chances[:, k], len(texts)) for k in range(len(model.labels))], axis=1)
+                share = np.stack([np.bincount(owner, chances[:, k], len(texts)) for k in range(len(model.labels))], axis=1).astype(np.float64)
                 n = share.sum(axis=1)
                 share /= np.maximum(n, 1e-9)[:, None]
                 best = share.argmax(axis=1)

@@ -91,7 +91,7 @@ def fit(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, min_docs:
     chosen = np.flatnonzero(telling)
     used = telling[bucket]
     owner, bucket = owner[used], np.searchsorted(chosen, bucket[used])
-    form = np.array([_steps(f) for _, f in rows], dtype=np.int64).reshape(n, -1)
+    form = np.array([_steps(f) for _, f in rows], dtype=np.int64).reshape(n, 5)
     words, steps = np.zeros(len(chosen)), np.zeros((len(_STEPS) + 1) * 5)
     constant = 0.0
     sums = [np.zeros_like(words), np.zeros_like(steps), 0.0]

@@ -98,6 +98,13 @@ def _disclosing_words(found: DataFrame, rows: DataFrame, min_texts: int, min_sha
     values = found.select("doc.text_key", "text", F.explode("spans").alias("span")).select("text_key", value.alias("value")).distinct().groupBy("value").agg(F.count("*").alias("n_value"))
     pairs = beside.groupBy("value", "word").agg(F.count("*").alias("n_both")).filter(F.col("n_both") >= min_texts).join(values, "value")
     pairs = stored(pairs, "value-words")
+    # A word stands in at least as many texts as there are with it among those that hold protected
+    # values, so common words are ruled out before the whole corpus is counted.
+    inside = (
+        found.select("doc.text_key", F.explode(F.array_distinct(_words(F.col("text")))).alias("word"))
+        .join(pairs.select("word").distinct(), "word").distinct().groupBy("word").agg(F.count("*").alias("n_inside"))
+    )
+    pairs = stored(pairs.join(inside, "word").filter(F.col("n_both") >= min_share * F.col("n_inside")).drop("n_inside"), "value-words")
     words = stored(pairs.select("word").distinct(), "candidate-words")
     holders = stored(
         rows.select("doc", F.explode(F.array_distinct(_words(F.col("text")))).alias("word")).join(words, "word"), "word-documents"

@@ -93,7 +93,7 @@ def fit(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, min_docs:
     owner, bucket = owner[used], np.searchsorted(chosen, bucket[used])
     form = np.array([_steps(f) for _, f in rows], dtype=np.int64).reshape(n, 5)
     words, steps = np.zeros(len(chosen)), np.zeros((len(_STEPS) + 1) * 5)
-    constant = 0.0
+    constant = 0.0 if n else -10.0  # without labels nothing is known to be bad
     sums = [np.zeros_like(words), np.zeros_like(steps), 0.0]
     for _ in range(rounds if n else 0):
         score = np.bincount(owner, words[bucket], n) + steps[form].sum(axis=1) + constant
@@ -148,7 +148,7 @@ def classify(
     ``quality`` 0 or ``toxic`` 1); at most about ``max_labels`` of them are used.
     ``host`` and ``section`` name a document's site (by default ``source`` and,
     within it, ``lang``); nulls form a site of their own.  Without labels every
-    score is the neutral one half or less and all is kept.  An empty or null text is judged by
+    score is close to 0 and all is kept.  An empty or null text is judged by
     its form alone.  Rows that repeat an id are judged each for themselves.
     """
     is_bad = (F.col("quality") == 0) | (F.col("toxic") == 1) if is_bad is None else is_bad

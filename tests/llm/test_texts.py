@@ -91,7 +91,7 @@ def test_quality_rejects_labelled_junk_only(spark, data_root):
     caught, spared = judged.agg(F.avg(F.when(bad, (~F.col("kept")).cast("int"))), F.avg(F.when(~bad, F.col("kept").cast("int")))).first()
     assert caught > 0.95 and spared > 0.99
     neutral = classify(docs(spark, [None, "", "a"]).selectExpr("*", "'s' AS source", "null AS lang"), labels.limit(0)).collect()
-    assert len(neutral) == 3
+    assert [r.kept for r in neutral] == [True] * 3
 
 
 @pytest.mark.parametrize("operator", [find_personal_data, scan_licenses, fingerprint_documents])

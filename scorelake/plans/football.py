@@ -168,6 +168,16 @@ def load_match_events(
     return EventLoadReport(False, 0, inserted, violations, outcomes)
 
 
+def half_loaded_matches(
+    store: TableStore, events_table: str, match_events: DataFrame, event_type: str = EVENT_TYPE
+) -> DataFrame:
+    """``match_id`` of every landed file with events of the type that are not stored."""
+    landed = typed_events(match_events, event_type).select("id", "match_id")
+    known = stored_keys(store, events_table, "id")
+    open_events = landed if known is None else landed.join(known, "id", "left_anti")
+    return open_events.select("match_id").distinct()
+
+
 def load_competition(
     spark: SparkSession,
     store: TableStore,
@@ -185,8 +195,9 @@ def load_competition(
     Matches are the records landed from the competition season's match list,
     each from its earliest record.  Only unseen matches get their events
     processed, and the load stops early when no match is unseen.  With
-    ``process_all`` every feed match is processed again, which resumes a load
-    that stopped after storing matches but before all of their events.
+    ``process_all`` stored matches are processed too where some of their events
+    are not stored, which resumes a load that stopped at any point; ``missing``
+    then names every feed match without an event file.
     """
     feed = earliest_per_key(matches_of(match_feed, competition_id, season_id), ["match_id"], "fetched_at")
     known = stored_keys(store, matches_table, "match_id")
@@ -194,14 +205,18 @@ def load_competition(
     # the set of unseen matches must not change when the matches are written
     new_ids = unseen.select("match_id").checkpoint(eager=True)
     new_count = new_ids.count()
-    targets = feed.select("match_id") if process_all else new_ids
+    asked = targets = new_ids
+    if process_all:
+        asked = feed.select("match_id")
+        open_matches = asked.join(half_loaded_matches(store, events_table, match_events, event_type), "match_id", "left_semi")
+        targets = new_ids.unionByName(open_matches).distinct().checkpoint(eager=True)  # before their events are stored
     if new_count == 0 and not process_all:
         empty = spark.createDataFrame([], "match_id bigint, events_found bigint, events_inserted bigint, outcome string")
         return EventLoadReport(True, 0, 0, location_violations(match_events.limit(0)), empty,
                                spark.createDataFrame([], "match_id bigint"))
     report = load_match_events(store, events_table, match_events, event_type, targets)
     landed = match_events.select(match_id_from_path("file_path").alias("match_id")).distinct()
-    missing = targets.join(landed, "match_id", "left_anti")
+    missing = asked.join(landed, "match_id", "left_anti")
     append_documents(store, matches_table, unseen.join(new_ids, "match_id", "left_semi"))
     report.stopped_early = False
     report.new_matches = new_count

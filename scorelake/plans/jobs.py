@@ -136,6 +136,13 @@ def zone_shooting_report(spark: SparkSession, data_root: str, season: str = SEAS
     return zone_report.zone_report_job(spark, data_root, season, min_attempts)
 
 
+def stored_zone_shooting_report(spark: SparkSession, data_root: str, season: str = SEASON, min_attempts: int = 20) -> DataFrame:
+    """Load a season into a store and report from the stored tables."""
+    store = _store(spark, "season_report")
+    bl.run_season_load(spark, data_root, store, season)
+    return zone_report.zone_shooting_report(bl.stored_season_tables(store), min_attempts)
+
+
 def expected_points_by_zone(spark: SparkSession, data_root: str, min_attempts: int = 20) -> DataFrame:
     return zone_report.expected_points_by_zone(zone_shooting_report(spark, data_root, min_attempts=min_attempts))
 

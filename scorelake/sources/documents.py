@@ -3,8 +3,8 @@
 Landed documents keep their nesting (structs and lists).  An event's match is
 known only from the file it came in (``events/{match_id}.json``); a match
 list's competition and season only from ``matches/{competition}/{season}.json``.
-Raw JSON payload folders can be read with ``read_json_documents``; the landed
-Parquet tables carry the same fields plus ``file_path``/``source_file``.
+Folders of raw JSON payloads are read with ``read_match_payloads`` and
+``read_event_payloads``, which give the columns of the landed Parquet tables.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from scorelake.functions.columns import feed_path_matches, match_id_from_path
 
 
 def read_json_documents(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """Documents from files holding one JSON array each, with ``file_path``.
+    """Documents from files holding one JSON array each, with ``file_path`` and ``fetched_at``.
 
     A multi-line JSON file cannot be split, so parallelism comes from the
     number of files (one per match for events).
@@ -25,7 +25,20 @@ def read_json_documents(spark: SparkSession, path: str, schema=None) -> DataFram
     if schema is not None:
         reader = reader.schema(schema)
     df = reader.json(path)
-    return df.withColumn("file_path", F.col("_metadata.file_path"))
+    return df.withColumns(
+        {"file_path": F.col("_metadata.file_path"), "fetched_at": F.col("_metadata.file_modification_time")}
+    )
+
+
+def read_event_payloads(spark: SparkSession, folder: str, schema=None) -> DataFrame:
+    """Events of the files ``events/{match_id}.json`` below ``folder``, ready to load."""
+    return read_json_documents(spark, f"{folder}/events/*.json", schema)
+
+
+def read_match_payloads(spark: SparkSession, folder: str, schema=None) -> DataFrame:
+    """Matches of the lists ``matches/{competition}/{season}.json`` below ``folder``, ready to load."""
+    docs = read_json_documents(spark, f"{folder}/matches/*/*.json", schema)
+    return docs.withColumn("source_file", F.regexp_extract("file_path", r"matches/[^/]+/[^/]+\.json$", 0)).drop("file_path")
 
 
 def matches_of(feed: DataFrame, competition_id: int, season_id: int) -> DataFrame:

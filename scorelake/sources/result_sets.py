@@ -71,19 +71,24 @@ def decode_result_set(
     types: Mapping[str, str] = GAME_LOG_TYPES,
     headers: list[str] | None = None,
     carry: tuple[str, ...] = ("page_id", "season", "fetched_at"),
+    name: str | None = None,
 ) -> DataFrame:
     """Typed rows of a result set; column names are the headers lower-cased.
 
+    ``name`` picks one of several result sets by ``result_set_name``.
+
     ``headers`` fixes the leading columns (a declared layout); headers found
     in the pages beyond those are appended in the order they appear.
     """
+    if name is not None:
+        pages = pages.filter(F.col("result_set_name") == name)
     found = header_order(pages)
     headers = list(headers or []) + [h for h in found if h not in set(headers or [])]
     rows = exploded_rows(pages, carry)
     cols = []
     for h in headers:
-        name = h.lower()
+        column = h.lower()
         cell = F.try_element_at(F.col("cell"), F.lit(h))
-        kind = types.get(name)
-        cols.append((cell.try_cast(kind) if kind else cell).alias(name))
+        kind = types.get(column)
+        cols.append((cell.try_cast(kind) if kind else cell).alias(column))
     return rows.select(*carry, "row_pos", *cols)

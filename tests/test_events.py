@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from scorelake.operators.tables import TableStore
 from scorelake.plans import football
+from scorelake.sources.documents import read_event_payloads, read_match_payloads
 
 EVENT_SCHEMA = (
     "id string, `index` long, period long, minute long, second long, type struct<id:long,name:string>, team struct<id:long,name:string>, "
@@ -101,3 +102,38 @@ def test_resume_after_matches_stored_without_events(spark, store_root):
     football.load_competition(spark, store, feed, ev, process_all=True)
     assert _ids(store.read("events")) == [("a", 1), ("b", 2)]
     assert store.read("matches").count() == 2
+
+
+def test_half_loaded_matches_are_found_and_completed(spark, store_root):
+    from scorelake.operators.documents import append_documents
+
+    store = TableStore(spark, store_root)
+    feed = _feed(spark, [1, 2, 3])
+    ev = _events(spark, [("a", 1, "Shot", 1, [1.0, 2.0]), ("b", 1, "Shot", 2, [1.0, 2.0]), ("c", 2, "Shot", 2, [1.0, 2.0])])
+    football.load_match_events(store, "events", ev.filter("id != 'c'"))
+    append_documents(store, "matches", feed)
+    assert [r.match_id for r in football.half_loaded_matches(store, "events", ev).collect()] == [2]
+    report = football.load_competition(spark, store, feed, ev, process_all=True)
+    assert [(r.match_id, r.events_inserted) for r in report.outcomes.collect()] == [(2, 1)]
+    assert [r.match_id for r in report.missing.collect()] == [3]
+    assert _ids(store.read("events")) == [("a", 1), ("b", 2), ("c", 2)]
+
+
+def test_json_payload_files_load_like_the_landed_tables(spark, store_root, tmp_path):
+    feed = _feed(spark, [1, 2])
+    ev = _events(spark, [("a", 1, "Shot", 1, [1.0, 2.0]), ("b", 1, "Shot", 2, [3.0, 4.0]), ("c", 2, "Pass", 2, [1.0, 2.0])])
+
+    def write(path, docs):
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text("[" + ",".join(docs.toJSON().collect()) + "]")
+
+    write(tmp_path / "matches/43/106.json", feed.drop("source_file", "fetched_at"))
+    for match in (1, 2):
+        write(tmp_path / f"events/{match}.json", ev.filter(F.col("file_path") == f"events/{match}.json").drop("file_path", "fetched_at"))
+
+    landed, payloads = TableStore(spark, f"{store_root}/landed"), TableStore(spark, f"{store_root}/payloads")
+    football.load_competition(spark, landed, feed, ev)
+    football.load_competition(spark, payloads, read_match_payloads(spark, str(tmp_path)), read_event_payloads(spark, str(tmp_path)))
+    rows = lambda store: sorted(map(tuple, football.stored_events(store).collect()))
+    assert len(rows(landed)) == 2 and rows(payloads) == rows(landed)
+    assert sorted(r.match_id for r in payloads.read("matches").collect()) == [1, 2]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from scorelake.config import new_run_dir
 from scorelake.operators.tables import TableStore
 from scorelake.plans import basketball_loads as bl
+from scorelake.plans.zone_report import zone_shooting_report
 from scorelake.sources.result_sets import decode_result_set
 
 
@@ -23,6 +24,10 @@ def test_second_season_load_changes_nothing(spark, data_root):
     for n in names:
         assert sorted(map(tuple, store.read(n).collect()), key=str) == before[n]
     assert store.spec("teams_logos").foreign_keys[0].on_delete == "CASCADE"
+    from_store = zone_shooting_report(bl.stored_season_tables(store), min_attempts=3)
+    from_feeds = zone_shooting_report(bl.season_tables(spark, root), min_attempts=3)
+    assert from_store.count() > 0
+    assert sorted(map(tuple, from_store.collect()), key=str) == sorted(map(tuple, from_feeds.collect()), key=str)
 
 
 def test_result_set_pairs_cells_with_headers(spark):
@@ -38,6 +43,15 @@ def test_result_set_pairs_cells_with_headers(spark):
     assert [r.row_pos for r in rows] == [0, 1, 0]
 
 
+def test_result_set_is_chosen_by_name(spark):
+    pages = spark.createDataFrame(
+        [(1, "s", None, "Games", ["PTS"], [["100"]]), (1, "s", None, "Coaches", ["COACH"], [["Ann"]])],
+        "page_id long, season string, fetched_at timestamp, result_set_name string, headers array<string>, row_set array<array<string>>",
+    )
+    games = decode_result_set(pages, name="Games")
+    assert "coach" not in games.columns and [r.pts for r in games.collect()] == [100]
+
+
 def test_team_resolution_fails_with_name(spark):
     import pytest
 

@@ -407,14 +407,19 @@ def possession_summary(events: DataFrame) -> DataFrame:
 
 def event_file_integrity(events: DataFrame) -> DataFrame:
     """Per landed file: positions 1..n without gaps or repeats, plus foreign
-    and repeated events."""
+    and repeated events.
+
+    A file holds one match, so the sets of its ids and positions stay small.
+    """
+    n_distinct = lambda value: F.size(F.collect_set(value)).cast("bigint")
+    pair = F.when(F.col("id").isNotNull() & F.col("index").isNotNull(), F.struct("id", "index"))
     per_file = events.groupBy("file_path").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.countDistinct("id").alias("distinct_ids"),
+        n_distinct("id").alias("distinct_ids"),
         F.min("index").alias("min_index"),
         F.max("index").alias("max_index"),
-        F.countDistinct("index").alias("distinct_indexes"),
-        F.countDistinct("id", "index").alias("distinct_pairs"),
+        n_distinct("index").alias("distinct_indexes"),
+        n_distinct(pair).alias("distinct_pairs"),
     )
     pairs = events.select("file_path", "id").distinct()
     files_per_id = pairs.groupBy("id").agg(F.count(F.lit(1)).alias("files"))

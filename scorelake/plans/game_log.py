@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorelake.functions.columns import ratio
-from scorelake.plans.basketball_loads import GAME_KEY, GAME_ORDER, current_game_log, game_log_rows
+from scorelake.plans.basketball_loads import GAME_KEY, GAME_ORDER, game_log_rows
 from scorelake.operators.versions import first_per_key
+from scorelake.sources.result_sets import GAME_LOG_TYPES
 
 UNION_COLUMNS = [
     "page_id", "row_pos", "season_id", "team_id", "game_id", "game_date", "matchup", "wl",
@@ -26,7 +27,7 @@ UNION_COLUMNS = [
 def game_log_rows_union(pages: DataFrame) -> DataFrame:
     """Every decoded row of every page (repeats kept), aligned by column name."""
     rows = game_log_rows(pages)
-    return rows.select(*[F.col(c) if c in rows.columns else F.lit(None).alias(c) for c in UNION_COLUMNS])
+    return rows.select(*[F.col(c) if c in rows.columns else F.lit(None).cast(GAME_LOG_TYPES.get(c, "string")).alias(c) for c in UNION_COLUMNS])
 
 
 def team_standings(games: DataFrame) -> DataFrame:
@@ -112,11 +113,9 @@ def decided_games(games: DataFrame) -> DataFrame:
 
 
 def _elo(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    frame = pd.concat(list(batches), ignore_index=True)
-    frame = frame.sort_values(["game_date", "game_id"], kind="mergesort")
     rating: dict[int, float] = {}
     played: dict[int, int] = {}
-    for w, l in zip(frame["winner"].to_numpy(), frame["loser"].to_numpy()):
+    for w, l in (pair for batch in batches for pair in zip(batch["winner"], batch["loser"], strict=True)):
         rw, rl = rating.get(w, ELO_START), rating.get(l, ELO_START)
         ew = 1.0 / (1.0 + 10.0 ** ((rl - rw) / ELO_SCALE))
         rating[w] = rw + ELO_K * (1.0 - ew)
@@ -134,13 +133,9 @@ def team_elo_ratings(games: DataFrame) -> DataFrame:
     The update is a recurrence over the league's whole schedule in order, so
     it runs as one task over one compact row per decided game (a league
     schedule is thousands of games per season and does not grow with shot
-    volume).  Everything before it -- decoding, de-duplication, pairing the
+    volume).  The task streams through the games in order and holds one rating
+    per team.  Everything before it -- decoding, de-duplication, pairing the
     two team rows of a game -- is distributed.
     """
-    compact = decided_games(games).repartition(1)
+    compact = decided_games(games).repartition(1).sortWithinPartitions(F.col("game_date").asc_nulls_last(), "game_id")
     return compact.mapInPandas(_elo, "team_id bigint, rating double, games bigint")
-
-
-def current_games(pages: DataFrame) -> DataFrame:
-    """Alias kept for readability in job code."""
-    return current_game_log(pages)

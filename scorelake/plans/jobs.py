@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from scorelake.config import new_run_dir
 from scorelake.operators import quality
 from scorelake.operators.documents import append_documents
-from scorelake.operators.tables import TableStore, load_results_frame
+from scorelake.operators.tables import TableStore
 from scorelake.plans import basketball_loads as bl
-from scorelake.plans import feeds, fixtures, football, game_log, shooting, zone_report
+from scorelake.plans import feeds, fixtures, football, game_log, payloads, players, possessions, shooting, zone_report
 from scorelake.plans.basketball_loads import SEASON
 from scorelake.sources.landed import read_landed
 from scorelake.operators.versions import latest_per_key
@@ -107,6 +107,29 @@ def namesake_players(spark: SparkSession, data_root: str) -> DataFrame:
     return shooting.namesake_players(_t(spark, data_root, "shot_chart"), _t(spark, data_root, "player_bio_stats"))
 
 
+def team_zone_trend_by_month(spark: SparkSession, data_root: str) -> DataFrame:
+    return shooting.team_zone_trend_by_month(_current(spark, data_root))
+
+
+def shot_selection_vs_making(spark: SparkSession, data_root: str) -> DataFrame:
+    return shooting.shot_selection_vs_making(_current(spark, data_root))
+
+
+def validated_shots_load(spark: SparkSession, data_root: str) -> DataFrame:
+    """Store the shots that a report can use; return those set aside, with reasons."""
+    store = _store(spark, "validated_shots")
+    shooting.load_validated_shots(store, _current(spark, data_root), _t(spark, data_root, "team_list"), _t(spark, data_root, "player_bio_stats"))
+    return store.read("quarantine")
+
+
+def player_season_history(spark: SparkSession, data_root: str) -> DataFrame:
+    return players.season_history(_t(spark, data_root, "player_bio_stats"))
+
+
+def player_usage_vs_efficiency(spark: SparkSession, data_root: str, high_usage: float = 0.25) -> DataFrame:
+    return players.usage_vs_efficiency(_current(spark, data_root), _t(spark, data_root, "player_bio_stats"), high_usage)
+
+
 def shots_partitioned_write(spark: SparkSession, data_root: str, path: str | None = None) -> DataFrame:
     path = path or f"{new_run_dir(spark, 'shots_by_season_team')}/shots"
     written = shooting.write_partitioned_shots(_current(spark, data_root), path)
@@ -143,6 +166,16 @@ def stored_zone_shooting_report(spark: SparkSession, data_root: str, season: str
     return zone_report.zone_shooting_report(bl.stored_season_tables(store), min_attempts)
 
 
+def stored_seasons_zone_report(
+    spark: SparkSession, data_root: str, seasons: tuple[str, ...] = ("2022-23", "2023-24"), min_attempts: int = 20
+) -> DataFrame:
+    """Load seasons one after the other into the same tables and report from them; stored rows win."""
+    store = _store(spark, "seasons_report")
+    for season in seasons:
+        bl.run_season_load(spark, data_root, store, season)
+    return zone_report.zone_shooting_report(bl.stored_season_tables(store), min_attempts)
+
+
 def expected_points_by_zone(spark: SparkSession, data_root: str, min_attempts: int = 20) -> DataFrame:
     return zone_report.expected_points_by_zone(zone_shooting_report(spark, data_root, min_attempts=min_attempts))
 
@@ -260,7 +293,9 @@ def player_photos_load(spark: SparkSession, data_root: str, season: str = SEASON
 def game_log_load(spark: SparkSession, data_root: str, season: str = SEASON) -> DataFrame:
     store = _store(spark, "games")
     bl.load_games(store, "games", _t(spark, data_root, "game_log_pages"), season)
-    return store.read("games")
+    games = store.read("games")
+    # The table has this column only once a page brought it.
+    return games if "video_available" in games.columns else games.withColumn("video_available", F.lit(None).cast("bigint"))
 
 
 def season_relational_load(spark: SparkSession, data_root: str, season: str = SEASON) -> DataFrame:
@@ -445,6 +480,34 @@ def missing_event_feeds(spark: SparkSession, data_root: str) -> DataFrame:
     )
 
 
+def pressure_effect_on_shots(spark: SparkSession, data_root: str) -> DataFrame:
+    return possessions.pressure_effect_on_shots(_t(spark, data_root, "match_events"))
+
+
+def shot_sequences_to_goal(spark: SparkSession, data_root: str) -> DataFrame:
+    return possessions.shot_sequences(_t(spark, data_root, "match_events"))
+
+
+def player_expected_threat(spark: SparkSession, data_root: str) -> DataFrame:
+    return possessions.player_expected_threat(_t(spark, data_root, "match_events"), f"{new_run_dir(spark, 'threat')}/grid")
+
+
+# -- fetched payloads ---------------------------------------------------------------------------
+def payload_refetch_verification(spark: SparkSession, data_root: str) -> DataFrame:
+    return payloads.refetch_verification(_t(spark, data_root, "fetched_payloads"))
+
+
+def player_vs_published_averages(spark: SparkSession, data_root: str) -> DataFrame:
+    return payloads.player_vs_published_averages(_t(spark, data_root, "fetched_payloads"))
+
+
+def competition_payload_load(spark: SparkSession, data_root: str) -> DataFrame:
+    """Store the default competition season's matches and shots from fetched bodies; return the shots."""
+    store = _store(spark, "payloads")
+    payloads.load_competition_payloads(store, _t(spark, data_root, "fetched_payloads"))
+    return football.stored_events(store)
+
+
 # -- feeds --------------------------------------------------------------------------------------
 def feed_paths_for_keys(spark: SparkSession, data_root: str) -> DataFrame:
     return feeds.feed_paths_for_keys(_t(spark, data_root, "match_feed"))
@@ -458,10 +521,6 @@ def table_preview(spark: SparkSession, data_root: str, n: int = 10) -> DataFrame
     return feeds.table_preview(_t(spark, data_root, "team_list"), "id", n)
 
 
-def load_counts_frame(spark: SparkSession, results) -> DataFrame:
-    return load_results_frame(spark, results)
-
-
 # -- networks and models ----------------------------------------------------------------------
 def pass_network_rank(spark: SparkSession, data_root: str) -> DataFrame:
     return football.pass_network_rank(_t(spark, data_root, "match_events"))

@@ -11,10 +11,14 @@ or per team and season), never over raw shots of a hot key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from scorelake.functions.columns import normalized_name, ratio
+from scorelake.functions.columns import normalized_name, points_per_shot, ratio
+from scorelake.operators.tables import LoadResult, TableStore
 from scorelake.operators.versions import latest_per_key
 
 SHOT_EVENT_KEY = ["game_id", "game_event_id"]
@@ -277,17 +281,99 @@ def namesake_players(shot_chart: DataFrame, bio: DataFrame) -> DataFrame:
 
 
 def write_partitioned_shots(shots: DataFrame, path: str) -> DataFrame:
-    """Write shots as a folder partitioned by season and team; read it back.
+    """Write shots partitioned by season and team; read them back.
 
-    A re-run replaces the partitions it writes.  The rebalance hint lets
+    Each run writes a whole snapshot of its own below ``path`` and then publishes it,
+    so readers (``read_partitioned_shots``) see the old content until the new one is
+    complete, and nothing of the old one after.  The rebalance hint lets
     adaptive execution split a hot team's partition over several tasks and
     merge small ones, instead of one task per partition value.
     """
-    (
-        shots.hint("rebalance", "season", "team_id")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("season", "team_id")
-        .parquet(path)
+    spark, snapshot = shots.sparkSession, f"snapshot-{uuid.uuid4().hex[:12]}"
+    shots.hint("rebalance", "season", "team_id").write.partitionBy("season", "team_id").parquet(f"{path}/{snapshot}")
+    published = spark.range(1).select(F.current_timestamp().alias("published_at"), F.lit(snapshot).alias("snapshot"))
+    published.write.mode("append").parquet(f"{path}/published")
+    return read_partitioned_shots(spark, path, shots.schema)
+
+
+def read_partitioned_shots(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The snapshot of partitioned shots that was published last below ``path``."""
+    newest = spark.read.parquet(f"{path}/published").agg(F.max_by("snapshot", "published_at")).first()[0]
+    return spark.read.schema(schema).parquet(f"{path}/{newest}")
+
+
+def team_zone_trend_by_month(shots: DataFrame) -> DataFrame:
+    """Per team, month and zone: attempts, accuracy, share of attempts and its change.
+
+    The change is against the team's previous month with attempts in the season,
+    where a zone without attempts has a share of 0.
+    """
+    month = F.concat_ws("-", F.substring("game_date", 1, 4), F.substring("game_date", 5, 2)).alias("month")
+    team = ["team_id", "season"]
+    zones = shots.groupBy(*team, month, "shot_zone_basic").agg(*_counts())
+    share = F.col("attempts") / F.sum("attempts").over(Window.partitionBy(*team, "month"))
+    zones = zones.withColumn("attempt_share", share).withColumn("month_no", F.dense_rank().over(Window.partitionBy(*team).orderBy("month")))
+    months = Window.partitionBy(*team, "shot_zone_basic").orderBy("month_no")
+    before = F.when(F.lag("month_no").over(months) == F.col("month_no") - 1, F.lag("attempt_share").over(months)).otherwise(0.0)
+    return zones.select(
+        *team, "month", "shot_zone_basic", "attempts", "made", ratio("made", "attempts").alias("pct"), "attempt_share",
+        F.when(F.col("month_no") > 1, F.col("attempt_share") - before).alias("share_change"),
+    )
+
+
+def shot_selection_vs_making(shots: DataFrame) -> DataFrame:
+    """Each team's points per attempt against the league's, split into where it shoots and how well.
+
+    Selection is what the team's zones would yield at league accuracy, less the
+    league's yield; making is the rest.  Windows run over one row per team and zone.
+    """
+    scored = F.when(_made(), points_per_shot("shot_zone_basic")).otherwise(0)
+    zones = shots.filter("shot_zone_basic IS NOT NULL").groupBy("season", "team_id", "shot_zone_basic").agg(
+        F.count("*").alias("attempts"), F.sum(scored).alias("points")
+    )
+    league_zone, league = Window.partitionBy("season", "shot_zone_basic"), Window.partitionBy("season")
+    per_attempt = lambda over: F.sum("points").over(over) / F.sum("attempts").over(over)
+    teams = (
+        zones.withColumns({"zone_yield": per_attempt(league_zone), "league_points_per_attempt": per_attempt(league)})
+        .groupBy("season", "team_id", "league_points_per_attempt")
+        .agg(F.sum("attempts").alias("attempts"), F.sum("points").alias("points"), F.sum(F.col("attempts") * F.col("zone_yield")).alias("expected"))
+    )
+    own, expected = F.col("points") / F.col("attempts"), F.col("expected") / F.col("attempts")
+    return teams.select(
+        "season", "team_id", "attempts", own.alias("points_per_attempt"), "league_points_per_attempt",
+        (expected - F.col("league_points_per_attempt")).alias("selection_effect"), (own - expected).alias("making_effect"),
     )
-    return shots.sparkSession.read.schema(shots.schema).parquet(path)
+
+
+def shots_with_reasons(shots: DataFrame, teams: DataFrame, bio: DataFrame) -> DataFrame:
+    """Shots with ``reasons``, in alphabetical order, why a report would lose or misread them."""
+    players = bio.select("player_id", "season").distinct().withColumn("known_player", F.lit(True))
+    known_teams = teams.select(F.col("id").alias("team_id")).distinct().withColumn("known_team", F.lit(True))
+    reasons = F.array_compact(F.array(
+        F.when(F.col("shot_made_flag").isNull(), "missing_result"),
+        F.when(F.col("shot_zone_basic").isNull(), "missing_zone"),
+        F.when(F.col("known_player").isNull(), "unknown_player"),
+        F.when(F.col("known_team").isNull(), "unknown_team"),
+    ))
+    return (
+        shots.join(players, ["player_id", "season"], "left").join(known_teams, "team_id", "left")
+        .select(*[F.col(c) for c in shots.columns], reasons.alias("reasons"))
+    )
+
+
+def load_validated_shots(store: TableStore, shots: DataFrame, teams: DataFrame, bio: DataFrame) -> list[LoadResult]:
+    """Store current shots in ``shots``, and those with a reason against them in ``quarantine``.
+
+    Both tables are replaced as a whole, so a corrected shot leaves no trace of
+    its old version and a second run changes nothing.
+    """
+    checked = shots_with_reasons(shots, teams, bio).persist()
+    good = checked.filter(F.size("reasons") == 0).drop("reasons")
+    bad = checked.filter(F.size("reasons") > 0).select("game_id", "game_event_id", "season", "reasons")
+    n_shots, results = checked.count(), []
+    for name, rows in (("shots", good), ("quarantine", bad)):
+        spec = store.spec(name) or store.create(name, rows.schema)
+        store.replace_data(spec, rows)
+        results.append(LoadResult(name, n_shots, store.read(name).count()))
+    checked.unpersist()
+    return results

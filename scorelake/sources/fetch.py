@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,15 +54,16 @@ def fetch_by_key(
 def file_fetcher(base: str) -> Callable[[str], tuple[int, str | None]]:
     """A fetcher that serves payloads from files below ``base`` (404 when absent).
 
-    ``base`` must be a folder every executor can read.
+    ``base`` is a path or URI that every executor can read, in HDFS or an object
+    store as well as on a shared disk.
     """
-    import os
 
     def fetch(path: str) -> tuple[int, str | None]:
-        full = os.path.join(base, path)
-        if not os.path.exists(full):
+        files, root = FileSystem.from_uri(base)
+        full = f"{root}/{path}"
+        if files.get_file_info(full).type != FileType.File:
             return 404, None
-        with open(full, encoding="utf-8") as fh:
-            return 200, fh.read()
+        with files.open_input_stream(full) as stream:
+            return 200, stream.read().decode()
 
     return fetch

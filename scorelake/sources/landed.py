@@ -19,6 +19,7 @@ FEEDS = (
     "match_events",
     "fetch_log",
     "fixture_responses",
+    "fetched_payloads",
 )
 
 # Shot-chart measures and the rows each one selects.

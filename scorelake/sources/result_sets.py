@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 GAME_LOG_HEADERS = [
     "SEASON_ID", "TEAM_ID", "TEAM_ABBREVIATION", "TEAM_NAME", "GAME_ID", "GAME_DATE", "MATCHUP", "WL",
     "MIN", "FGM", "FGA", "FG_PCT", "FG3M", "FG3A", "FG3_PCT", "FTM", "FTA", "PTS", "PLUS_MINUS",
-    "VIDEO_AVAILABLE",
 ]
 
 # Cell types of the league game log; other headers stay text.

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from scorelake.config import new_run_dir
 from scorelake.operators.tables import TableStore
 from scorelake.plans import basketball_loads as bl
+from scorelake.plans import jobs
+from scorelake.plans.shooting import load_validated_shots, write_partitioned_shots
 from scorelake.plans.zone_report import zone_shooting_report
 from scorelake.sources.result_sets import decode_result_set
 
@@ -60,3 +62,38 @@ def test_team_resolution_fails_with_name(spark):
     with pytest.raises(ValueError, match="Nowhere"):
         bl.resolve_team_id(teams, "Nowhere")
     assert F is not None
+
+
+def test_a_column_of_a_later_page_is_added_and_filled(spark, store_root):
+    schema = "page_id long, season string, fetched_at timestamp, headers array<string>, row_set array<array<string>>"
+    early = spark.createDataFrame([(1, bl.SEASON, None, ["TEAM_ID", "GAME_ID", "PTS"], [["7", "g1", "100"]])], schema)
+    late = spark.createDataFrame([(2, bl.SEASON, None, ["TEAM_ID", "GAME_ID", "PTS", "VIDEO_AVAILABLE"], [["7", "g1", "99", "1"]])], schema)
+    store = TableStore(spark, store_root)
+    bl.load_games(store, "games", early)
+    assert "video_available" not in store.read("games").columns
+    bl.load_games(store, "games", late)
+    assert [(r.pts, r.video_available) for r in store.read("games").collect()] == [(100, 1)]
+
+
+def test_seasons_loaded_one_after_the_other_report_as_one(spark, data_root):
+    root = os.path.join(data_root, "sf0.001")
+    one = jobs.stored_seasons_zone_report(spark, root, (bl.SEASON, bl.SEASON), 3)
+    want = jobs.zone_shooting_report(spark, root, min_attempts=3)
+    assert sorted(map(tuple, one.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+
+
+def test_a_new_snapshot_of_partitioned_shots_replaces_the_old(spark, store_root):
+    shots = spark.createDataFrame([("g1", 1, "s1"), ("g2", 2, "s2")], "game_id string, team_id long, season string")
+    write_partitioned_shots(shots, store_root)
+    again = write_partitioned_shots(shots.filter("team_id = 2"), store_root)
+    assert [tuple(r) for r in again.select("game_id", "team_id", "season").collect()] == [("g2", 2, "s2")]
+
+
+def test_a_corrected_shot_leaves_the_quarantine(spark, store_root):
+    schema = "game_id string, game_event_id long, player_id long, team_id long, season string, shot_zone_basic string, shot_made_flag long"
+    teams, bio = spark.createDataFrame([(1,)], "id long"), spark.createDataFrame([(5, "s")], "player_id long, season string")
+    store = TableStore(spark, store_root)
+    for made, n_good in ((None, 0), (1, 1), (1, 1)):
+        load_validated_shots(store, spark.createDataFrame([("g", 1, 5, 1, "s", "Mid-Range", made), ("g", 2, 6, 2, "s", None, None)], schema), teams, bio)
+        assert store.read("shots").count() == n_good and store.read("quarantine").count() == 2 - n_good
+    assert store.read("quarantine").first().reasons == ["missing_result", "missing_zone", "unknown_player", "unknown_team"]

@@ -69,6 +69,20 @@ def test_license_notices(spark):
     assert got[4][4:] == ("", "bsd")
 
 
+def test_license_notices_in_their_usual_wordings(spark):
+    gnu = "under the terms of the GNU {}General Public License as published by the Free Software Foundation, either version {} of the License"
+    texts = {
+        gnu.format("", 3): "gpl-3", gnu.format("", 2): "gpl-2", gnu.format("Lesser ", 3): "lgpl", gnu.format("Affero ", 3): "",
+        "licensed under the Creative Commons Attribution-NonCommercial 4.0 License": "cc-by-nc",
+        "licensed under the well-known GNU General Public License, version 2": "gpl-2",
+        "subject to the terms of our Mozilla Public License": "mpl",
+        "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007": "gpl-3",
+        "If this is what you want to do, use the GNU Lesser General Public License instead of this License.": "",
+    }
+    got = {r.id: r.labels for r in scan_licenses(docs(spark, list(texts))).collect()}
+    assert {text: got[i] for i, text in enumerate(texts)} == texts
+
+
 def test_fingerprints_follow_the_text(spark):
     texts = ["".join(hashlib.sha256(f"{i} {j}".encode()).hexdigest() for j in range(60)) for i in range(6)]
     texts += [texts[0], "", None, "é"]

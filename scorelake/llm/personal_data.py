@@ -33,6 +33,8 @@ CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 _BYTE_PARTS = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]{1,2})(?:\.|$)){4}$"
 _CONTEXT = 60
+#: What words and identifiers are made of: letters, their marks, and digits.
+_IN_WORD = r"[\p{L}\p{M}\p{N}]"
 
 
 def _digits(match: Column) -> Column:
@@ -86,25 +88,31 @@ def pattern_spans(text: Column) -> Column:
 def _disclosing_words(found: DataFrame, rows: DataFrame, min_texts: int, min_share: float, min_bits: float) -> tuple[DataFrame, DataFrame]:
     """Words that reveal a protected value (``word, share``), and the documents with candidate words."""
     span = F.col("span")
-    before = F.regexp_replace(F.substring(F.col("text"), F.greatest(span["start"] - _CONTEXT, F.lit(0)) + 1, F.least(span["start"], F.lit(_CONTEXT))), r"^\S*", "")
-    after = F.regexp_replace(F.substring(F.col("text"), span["end"] + 1, F.lit(_CONTEXT)), r"\S*$", "")
+    # One character more than the context tells whether its edge cuts a word.
+    before = F.substring(F.col("text"), F.greatest(span["start"] - _CONTEXT - 1, F.lit(0)) + 1, F.least(span["start"], F.lit(_CONTEXT + 1)))
+    before = F.when(span["start"] > _CONTEXT, F.regexp_replace(before, f"^{_IN_WORD}+", "")).otherwise(before)
+    after = F.substring(F.col("text"), span["end"] + 1, F.lit(_CONTEXT + 1))
+    after = F.when(F.length(after) > _CONTEXT, F.regexp_replace(after, f"(?<!{_IN_WORD}){_IN_WORD}+$", "")).otherwise(after)
     value = F.lower(F.substring(F.col("text"), span["start"] + 1, span["end"] - span["start"]))
-    beside = (
-        found.select("doc", "text", F.explode("spans").alias("span"))
-        .select(F.col("doc.text_key").alias("text_key"), value.alias("value"), F.explode(_words(F.concat_ws(" ", before, after))).alias("word"))
-        .distinct()
-    )
+    spans = found.select(F.col("doc.text_key").alias("text_key"), "text", F.explode("spans").alias("span"))
     n_texts, = rows.agg(F.count_distinct("doc.text_key")).first()
-    values = found.select("doc.text_key", "text", F.explode("spans").alias("span")).select("text_key", value.alias("value")).distinct().groupBy("value").agg(F.count("*").alias("n_value"))
-    pairs = beside.groupBy("value", "word").agg(F.count("*").alias("n_both")).filter(F.col("n_both") >= min_texts).join(values, "value")
-    pairs = stored(pairs, "value-words")
+    held = stored(spans.select("text_key", value.alias("value")).distinct(), "text-values")
+    values = held.groupBy("value").agg(F.count("*").alias("n_value")).filter(F.col("n_value") >= min_texts)
+    beside = spans.select(value.alias("value"), F.explode(_words(F.concat_ws(" ", before, after))).alias("word")).distinct()
+    pairs = stored(beside.join(values, "value"), "value-words")
     # A word stands in at least as many texts as there are with it among those that hold protected
     # values, so common words are ruled out before the whole corpus is counted.
-    inside = (
+    inside = stored(
         found.select("doc.text_key", F.explode(F.array_distinct(_words(F.col("text")))).alias("word"))
-        .join(pairs.select("word").distinct(), "word").distinct().groupBy("word").agg(F.count("*").alias("n_inside"))
+        .join(pairs.select("word").distinct(), "word").distinct(), "value-text-words"
+    )
+    n_inside = inside.groupBy("word").agg(F.count("*").alias("n_inside")).filter(F.col("n_inside") >= min_texts)
+    pairs = stored(pairs.join(n_inside, "word").filter(F.col("n_value") >= min_share * F.col("n_inside")), "value-words")
+    n_both = (
+        inside.join(pairs.select("value", "word"), "word").join(held, ["text_key", "value"])
+        .groupBy("value", "word").agg(F.count("*").alias("n_both")).filter(F.col("n_both") >= min_texts)
     )
-    pairs = stored(pairs.join(inside, "word").filter(F.col("n_both") >= min_share * F.col("n_inside")).drop("n_inside"), "value-words")
+    pairs = stored(pairs.join(n_both, ["value", "word"]).filter(F.col("n_both") >= min_share * F.col("n_inside")).drop("n_inside"), "value-words")
     words = stored(pairs.select("word").distinct(), "candidate-words")
     holders = stored(
         rows.select("doc", F.explode(F.array_distinct(_words(F.col("text")))).alias("word")).join(words, "word"), "word-documents"
@@ -120,7 +128,7 @@ def _disclosing_words(found: DataFrame, rows: DataFrame, min_texts: int, min_sha
 
 
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}{4,}+"), F.lit(0))
+    return F.regexp_extract_all(F.lower(text), F.lit(f"{_IN_WORD}++"), F.lit(0))
 
 
 def find_personal_data(
@@ -135,10 +143,10 @@ def find_personal_data(
     """``id, text_key, spans`` for every row of ``docs``.
 
     ``spans`` lists ``start, kind, end`` in code points (end exclusive), ordered by
-    start and kind; ``kind`` counts ``KINDS`` from 0.  A word is disclosing if it
-    stands beside one protected value in at least ``min_texts`` different texts,
-    those are at least ``min_share`` of the texts with the word, and it tells at
-    least ``min_bits`` about the value; from ``remove_share`` on it is to be removed, below
+    start and kind; ``kind`` counts ``KINDS`` from 0.  A word or
+    identifier that stands beside a protected value somewhere is disclosing if at
+    least ``min_texts`` different texts hold both, wherever in the text, those are
+    at least ``min_share`` of the texts with the word, and it tells at least ``min_bits`` about the value; from ``remove_share`` on it is to be removed, below
     to be generalised.  Repeated texts are evidence once.  A null text has no
     spans; rows that repeat an id are searched each for themselves.
     """
@@ -150,7 +158,7 @@ def find_personal_data(
         holders.join(revealing, "word")
         .groupBy("doc").agg(F.collect_set(F.struct("word", (F.col("share") >= remove_share).alias("remove"))).alias("words"))
     )
-    near = lambda w: F.concat(F.lit(r"(?iu)(?<!\p{L})"), w["word"], F.lit(r"(?!\p{L})"))
+    near = lambda w: F.concat(F.lit(f"(?iu)(?<!{_IN_WORD})"), w["word"], F.lit(f"(?!{_IN_WORD})"))
     always = lambda m: F.lit(True)
     word_spans = F.flatten(F.transform(
         "words", lambda w: F.when(w["remove"], _located(F.col("text"), near(w), 5, always)).otherwise(_located(F.col("text"), near(w), 4, always))

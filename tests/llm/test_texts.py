@@ -49,7 +49,7 @@ def test_personal_data_by_pattern(spark):
 
 
 def test_words_that_reveal_an_address_are_found_elsewhere(spark):
-    texts = [f"item {i} ask Zorvanek at z@shop.example now" for i in range(5)] + ["later Zorvanek left"] + [f"plain text at now {i}" for i in range(60)]
+    texts = [f"item {i} ask Zorvanek at z@shop.example now" for i in range(5)] + ["later Zorvanek left"] + [f"ask for an item at now {i}" for i in range(60)]
     frame = docs(spark, texts)
     found = find_personal_data(frame, min_share=0.5).join(frame.select("doc_id", "text"), F.col("id") == F.col("doc_id"))
     clean = {r.id: r.t for r in found.select("id", sanitised(F.col("text"), F.col("spans")).alias("t")).collect()}
@@ -57,6 +57,14 @@ def test_words_that_reveal_an_address_are_found_elsewhere(spark):
     assert clean[5] == "later [generalise] left" and clean[6] == texts[6]
 
 
+def test_words_that_reveal_an_address_count_by_text(spark):
+    far = " and so on" * 20
+    texts = [f"Kim z@shop.example K7{far} {i}" for i in range(4)] + [f"Kim K7{far} z@shop.example {i}" for i in range(6)] + [f"and so on {i}" for i in range(90)]
+    found = {r.id: r.s for r in find_personal_data(docs(spark, texts)).select("id", spans_as_text(F.col("spans")).alias("s")).collect()}
+    assert found[0] == "remove:0:3,email:4:18,remove:19:21"
+    assert found[4] == "remove:0:3,remove:4:6,email:207:221" and found[10] == ""
+
+
 def test_license_notices(spark):
     texts = [
         "Under the MIT License. Again under the mit-license!", "CC BY-NC 4.0", "apache license version 3", None,

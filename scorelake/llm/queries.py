@@ -19,6 +19,7 @@ from scorelake.llm.license_scan import scan_licenses
 from scorelake.llm.line_dedup import apply_keep_bitmaps, repeated_line_bitmaps
 from scorelake.llm.mixing import mix_sources
 from scorelake.llm.near_dedup import near_duplicates
+from scorelake.llm.nearest import nearest_vectors
 from scorelake.llm.packing import pack_documents
 from scorelake.llm.personal_data import KINDS, find_personal_data, spans_as_text
 from scorelake.llm.quality import classify
@@ -97,3 +98,8 @@ def document_licenses(spark: SparkSession, data_root: str) -> DataFrame:
     return scan_licenses(_table(spark, data_root, "documents")).withColumnsRenamed(
         {"id": "doc_id", "n_phrases": "n_base", "phrase_labels": "base_labels"}
     )
+
+
+def nearest_embeddings(spark: SparkSession, data_root: str) -> DataFrame:
+    """The 20 nearest other vectors of every twentieth vector, by inner product."""
+    return nearest_vectors(_table(spark, data_root, "embeddings"), F.col("vec_id") % 20 == 0).withColumnRenamed("id", "vec_id")

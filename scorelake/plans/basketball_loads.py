@@ -29,6 +29,7 @@ from scorelake.functions.columns import (
     photo_url,
     points_per_shot,
 )
+from scorelake.operators.keyed_tables import KeyedTable
 from scorelake.operators.tables import (
     ForeignKey,
     LoadResult,
@@ -135,6 +136,14 @@ def load_shots(
     return store.load(table, shot_batch(shot_chart, season, measure, team_id), SHOT_KEY, order=SHOT_ORDER)
 
 
+def large_shot_table(spark: SparkSession, name: str) -> KeyedTable:
+    """A catalog table for the shots of many seasons, with one folder per team.
+
+    A team's load then reads and rewrites no other team's shots.
+    """
+    return KeyedTable(spark, name, tuple(SHOT_KEY), "team_id")
+
+
 def resolve_team_id(teams: DataFrame, name: str) -> int:
     """The lowest team id whose full name contains ``name``, case ignored.
 

@@ -9,7 +9,7 @@ import duckdb
 
 FEED_TABLES = (
     "shot_chart", "player_bio_stats", "team_list", "game_log_pages", "match_feed",
-    "match_events", "fetch_log", "fixture_responses", "fetched_payloads",
+    "match_events", "fetch_log", "fixture_responses", "fetched_payloads", "refetched_payloads",
 )
 
 

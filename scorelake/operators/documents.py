@@ -3,13 +3,14 @@
 ``append_documents`` stores documents unconditionally (a snapshot appended
 twice holds every document twice).  ``insert_new_documents`` first drops the
 documents whose id is already stored -- an anti join against the stored id
-column only -- and keeps duplicates inside the batch, since the stored ids are
-the only thing it compares against.
+column only -- and keeps duplicates inside the batch, since it compares only
+with what is stored.  Documents without an id are compared as a whole.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from scorelake.operators.tables import TableStore
 
@@ -36,8 +37,19 @@ def append_documents(store: TableStore, table: str, docs: DataFrame) -> int:
     return store.append(spec, docs)
 
 
+def unseen_documents(store: TableStore, table: str, docs: DataFrame, key: str) -> DataFrame:
+    """The documents that are not stored: by ``key`` or, where they have none, by all their fields."""
+    spec = store.spec(table)
+    if spec is None:
+        return docs
+    known, unnamed = store._read(spec), F.col(key).isNull()
+    shared = [c for c in known.columns if c in docs.columns]
+    whole = F.sha2(F.to_json(F.struct(*[F.col(f"`{c}`") for c in shared])), 256)  # leaves NULL fields out
+    named = docs.filter(~unnamed).join(known.select(key), key, "left_anti")
+    stored_whole = known.filter(unnamed).select(whole.alias("stored document"))
+    return named.unionByName(docs.filter(unnamed).join(stored_whole, whole == F.col("stored document"), "left_anti"))
+
+
 def insert_new_documents(store: TableStore, table: str, docs: DataFrame, key: str) -> int:
-    """Append the documents whose ``key`` is not stored yet; returns how many."""
-    known = stored_keys(store, table, key)
-    fresh = docs if known is None else docs.join(known, key, "left_anti")
-    return append_documents(store, table, fresh)
+    """Append the documents that are not stored yet; returns how many."""
+    return append_documents(store, table, unseen_documents(store, table, docs, key))

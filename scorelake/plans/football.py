@@ -29,7 +29,7 @@ from scorelake.functions.columns import (
     match_id_from_path,
     ratio,
 )
-from scorelake.operators.documents import append_documents, insert_new_documents, stored_keys
+from scorelake.operators.documents import append_documents, stored_keys, unseen_documents
 from scorelake.operators.quality import location_violations
 from scorelake.operators.tables import TableStore
 from scorelake.sources.documents import distinct_events, flatten, matches_of, with_match_id
@@ -159,10 +159,9 @@ def load_match_events(
         typed = typed.join(match_ids.select("match_id").distinct(), "match_id", "left_semi")
     batch = reshape_event_documents(one_per_id(typed))
     violations = location_violations(typed)
-    known = stored_keys(store, events_table, "id")
-    fresh = batch if known is None else batch.join(known, "id", "left_anti")
-    new_ids = fresh.select("id", "match_id").checkpoint(eager=True)  # before they are stored
-    inserted = insert_new_documents(store, events_table, batch, "id")
+    fresh = unseen_documents(store, events_table, batch, "id").checkpoint(eager=True)  # worked out once, before it is stored
+    new_ids = fresh.select("id", "match_id")
+    inserted = append_documents(store, events_table, fresh)
     files = match_ids if match_ids is not None else with_match_id(match_events.select("file_path"))
     outcomes = _outcomes(typed.select("match_id", "id"), new_ids, files.select("match_id").distinct())
     return EventLoadReport(False, 0, inserted, violations, outcomes)

@@ -497,6 +497,11 @@ def payload_refetch_verification(spark: SparkSession, data_root: str) -> DataFra
     return payloads.refetch_verification(_t(spark, data_root, "fetched_payloads"))
 
 
+def event_file_arrival_status(spark: SparkSession, data_root: str, event_type: str = football.EVENT_TYPE) -> DataFrame:
+    both = _t(spark, data_root, "fetched_payloads").unionByName(_t(spark, data_root, "refetched_payloads"))
+    return payloads.event_file_arrival_status(both, event_type)
+
+
 def player_vs_published_averages(spark: SparkSession, data_root: str) -> DataFrame:
     return payloads.player_vs_published_averages(_t(spark, data_root, "fetched_payloads"))
 

@@ -15,7 +15,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from scorelake.functions.columns import normalized_name, points_per_shot, ratio
 from scorelake.operators.tables import LoadResult, TableStore
@@ -281,25 +280,15 @@ def namesake_players(shot_chart: DataFrame, bio: DataFrame) -> DataFrame:
 
 
 def write_partitioned_shots(shots: DataFrame, path: str) -> DataFrame:
-    """Write shots partitioned by season and team; read them back.
+    """Write shots with a folder per season and, inside it, per team; read them back.
 
-    Each run writes a whole snapshot of its own below ``path`` and then publishes it,
-    so readers (``read_partitioned_shots``) see the old content until the new one is
-    complete, and nothing of the old one after.  The rebalance hint lets
-    adaptive execution split a hot team's partition over several tasks and
-    merge small ones, instead of one task per partition value.
+    A further run replaces the content of ``path``, so ``shots`` must not be read from there.
+    The rebalance hint lets adaptive execution split a hot team's partition over
+    several tasks and merge small ones, instead of one task per partition value.
     """
-    spark, snapshot = shots.sparkSession, f"snapshot-{uuid.uuid4().hex[:12]}"
-    shots.hint("rebalance", "season", "team_id").write.partitionBy("season", "team_id").parquet(f"{path}/{snapshot}")
-    published = spark.range(1).select(F.current_timestamp().alias("published_at"), F.lit(snapshot).alias("snapshot"))
-    published.write.mode("append").parquet(f"{path}/published")
-    return read_partitioned_shots(spark, path, shots.schema)
-
-
-def read_partitioned_shots(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The snapshot of partitioned shots that was published last below ``path``."""
-    newest = spark.read.parquet(f"{path}/published").agg(F.max_by("snapshot", "published_at")).first()[0]
-    return spark.read.schema(schema).parquet(f"{path}/{newest}")
+    writer = shots.hint("rebalance", "season", "team_id").write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy("season", "team_id").parquet(path)
+    return shots.sparkSession.read.schema(shots.schema).parquet(path)
 
 
 def team_zone_trend_by_month(shots: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ FEEDS = (
     "fetch_log",
     "fixture_responses",
     "fetched_payloads",
+    "refetched_payloads",
 )
 
 # Shot-chart measures and the rows each one selects.

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from scorelake.operators.documents import append_documents
+from scorelake.operators.documents import append_documents, insert_new_documents
 from scorelake.operators.quality import location_violations
 from scorelake.operators.tables import TableStore
 from scorelake.plans.football import EVENT_TYPE, one_per_id, reshape_event_documents, typed_events
@@ -47,9 +47,7 @@ def merge_event_batch(store: TableStore, events_table: str, batch: DataFrame, ev
         lower = lower.checkpoint(eager=True)
         keep = store._read(spec).join(lower.select("id"), "id", "left_anti")
         store.replace_data(spec, keep.unionByName(lower, allowMissingColumns=True))
-        spec = store.spec(events_table)
-    fresh = best.join(store._read(spec).select("id"), "id", "left_anti")
-    append_documents(store, events_table, fresh)
+    insert_new_documents(store, events_table, best, "id")
 
 
 def start_event_stream(

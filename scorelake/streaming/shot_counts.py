@@ -20,7 +20,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -52,6 +52,11 @@ def _done_attempts(spark: SparkSession, root: str) -> DataFrame | None:
     return done.select("epoch", F.col("value").alias("attempt"))
 
 
+def _same_shot(a: str, b: str) -> Column:
+    """Equal keys; versions of a shot group together even where part of its key is missing."""
+    return F.col(f"{a}.{KEY[0]}").eqNullSafe(F.col(f"{b}.{KEY[0]}")) & F.col(f"{a}.{KEY[1]}").eqNullSafe(F.col(f"{b}.{KEY[1]}"))
+
+
 def merge_shot_batch(root: str, batch: DataFrame, epoch: int) -> None:
     spark = batch.sparkSession
     done = _done_attempts(spark, root)
@@ -63,11 +68,11 @@ def merge_shot_batch(root: str, batch: DataFrame, epoch: int) -> None:
     log = _read_log(spark, root)
     if log is not None:
         before = latest_per_key(
-            log.filter((F.col("kind") == "version") & (F.col("epoch") < epoch)).join(new.select(*KEY), KEY, "left_semi"),
+            log.filter((F.col("kind") == "version") & (F.col("epoch") < epoch)).alias("log").join(new.alias("new"), _same_shot("log", "new"), "left_semi"),
             KEY,
             "fetched_at",
         ).select(*KEY, *[F.col(c).alias(f"old_{c}") for c in ["fetched_at", *GROUP, "made"]])
-        j = new.join(before, KEY, "left").filter(
+        j = new.alias("new").join(before.alias("before"), _same_shot("new", "before"), "left").select("new.*", *[c for c in before.columns if c not in KEY]).filter(
             F.col("old_fetched_at").isNull() | (F.col("fetched_at") > F.col("old_fetched_at"))
         )
     else:

@@ -63,6 +63,13 @@ def test_id_in_two_matches_stays_with_lower_match_and_rerun_adds_nothing(spark,
     assert store.read("events").count() == 2
 
 
+def test_events_without_an_id_are_stored_once(spark, store_root):
+    store = TableStore(spark, store_root)
+    nameless = [(None, 1, "Shot", 1, [1.0, 2.0])]
+    for rows, inserted in ((nameless, 1), (nameless, 0), ([(None, 9, "Shot", 1, [1.0, 2.0])], 1)):
+        assert football.load_match_events(store, "events", _events(spark, rows)).events_inserted == inserted
+
+
 def test_competition_load_reports_missing_files_and_stops_when_nothing_is_new(spark, store_root):
     store = TableStore(spark, store_root)
     feed = _feed(spark, [1, 2, 3])

@@ -82,11 +82,14 @@ def test_seasons_loaded_one_after_the_other_report_as_one(spark, data_root):
     assert sorted(map(tuple, one.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
 
 
-def test_a_new_snapshot_of_partitioned_shots_replaces_the_old(spark, store_root):
+def test_partitioned_shots_replace_those_written_before(spark, store_root):
     shots = spark.createDataFrame([("g1", 1, "s1"), ("g2", 2, "s2")], "game_id string, team_id long, season string")
     write_partitioned_shots(shots, store_root)
     again = write_partitioned_shots(shots.filter("team_id = 2"), store_root)
     assert [tuple(r) for r in again.select("game_id", "team_id", "season").collect()] == [("g2", 2, "s2")]
+    files = again.select("_metadata.file_path").distinct().collect()
+    assert [r.file_path.rsplit("/", 3)[1:3] for r in files] == [["season=s2", "team_id=2"]]
+    assert spark.read.parquet(store_root).count() == 1
 
 
 def test_a_corrected_shot_leaves_the_quarantine(spark, store_root):

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from scorelake.operators.tables import TableStore
 from scorelake.plans import football
-from scorelake.plans.payloads import load_competition_payloads, refetch_verification
+from scorelake.plans.payloads import event_file_arrival_status, load_competition_payloads, refetch_verification
 from scorelake.sources.fetch import fetch_by_key, file_fetcher
+from scorelake.sources.refetch import Response, fetch_history, fetch_missing, landed_payloads
 
 SCHEMA = "payload_id long, feed string, path string, status_code long, body string, declared_sha256 string, fetched_at timestamp"
 
@@ -67,3 +68,36 @@ def test_bodies_fetched_by_key_can_be_loaded(spark, store_root, tmp_path):
     )
     report = load_competition_payloads(TableStore(spark, store_root), ready)
     assert (report.new_matches, report.events.events_inserted, report.quarantined) == (1, 1, 1)
+
+
+def test_failing_requests_are_retried_and_later_runs_ask_only_for_the_rest(spark, store_root):
+    answers = {
+        "good": [Response(200, "a")], "late": [Response(500), Response(200, "b", "0" * 64), Response(200, "c", hashlib.sha256(b"c").hexdigest().upper(), "c3")],
+        "broken": [], "lost": [Response(404, "gone")],
+    }
+    paths = spark.createDataFrame([("f", p) for p in answers] + [("f", None)], "feed string, path string")
+    store = TableStore(spark, store_root)
+    fetcher = lambda row, n: answers[row["path"]][n - 1]
+    missing = {r.path: (r.requests, r.status_code, r.error) for r in fetch_missing(store, "fetches", paths, fetcher).collect()}
+    out_of_range = "IndexError: list index out of range"
+    assert missing == {"late": (2, 200, None), "broken": (2, None, out_of_range), "lost": (2, 404, out_of_range)}
+    assert {r.path for r in fetch_missing(store, "fetches", paths, fetcher).collect()} == {"broken", "lost"}
+    assert {(r.path, r.body, r.run) for r in landed_payloads(store, "fetches").collect()} == {("good", "a", 1), ("late", "c", 2)}
+    history = {r.path: (r.requests, r.landed_run, r.source_id, r.last_status) for r in fetch_history(store, "fetches").collect()}
+    assert history == {"good": (1, 1, None, 200), "late": (3, 2, "c3", 200), "broken": (4, None, None, None), "lost": (4, None, None, 404)}
+
+
+def test_event_files_are_told_apart(spark):
+    listed = json.dumps([{"match_id": n} for n in range(1, 8)])
+    rows = landed(spark, [
+        ("matches/1/2.json", 200, listed, "right"), ("matches/1/3.json", 200, '[{"match_id": 99}]', "0" * 64),
+        ("events/2.json", 404, "gone", None), ("events/3.json", 200, "[{", "0" * 64), ("events/3.json", 500, "", None),
+        ("events/4.json", 200, "[]", "right"), ("events/5.json", 200, '[{"id": "p", "type": {"name": "Pass"}}]', "right"),
+        ("events/6.json", 200, "[]", "right"), ("events/6.json", 200, json.dumps([shot("a", [1, 1]), shot("a", [1, 1]), {"id": "b"}]), "right"),
+        ("events/7.json", 200, '{"id": 1}', "right"),
+    ])
+    got = {r.match_id: (r.status, r.events, r.events_of_type) for r in event_file_arrival_status(rows).collect()}
+    assert got == {
+        1: ("not_fetched", None, None), 2: ("failed", None, None), 3: ("damaged", None, None), 4: ("empty", 0, 0),
+        5: ("none_of_type", 1, 0), 6: ("present", 2, 1), 7: ("damaged", None, None),
+    }

@@ -87,3 +87,10 @@ def test_a_stopped_epoch_is_written_again(spark):
     for _ in range(2):
         merge_shot_batch(root, spark.createDataFrame([_shot("g1", 2, 7, "Mid-Range", 0, 0)], SHOT_SCHEMA), 1)
     assert [(r.attempts, r.made) for r in shot_counts(spark, root).collect()] == [(2, 1)]
+
+
+def test_repeats_of_a_shot_with_half_a_key_count_once(spark):
+    root = new_run_dir(spark, "t_half_key")
+    for epoch, made in enumerate((1, 1, 0)):
+        merge_shot_batch(root, spark.createDataFrame([_shot("g1", None, 7, "Mid-Range", made, epoch // 2)], SHOT_SCHEMA), epoch)
+    assert [(r.attempts, r.made) for r in shot_counts(spark, root).collect()] == [(1, 0)]

@@ -2,16 +2,18 @@
 
 Every word votes through its affixes, its letter triples and, as a lexicon learned
 from the training texts, itself; learned transitions between neighbouring words
-settle words that several languages share.  Forward-backward gives each word's
-chances, so a text that switches language is labelled part by part, and a document's
-language is the one that most of its words' probability goes to.
+settle words that several languages share.  Long words, and the unbroken lines of
+scripts without spaces, are several links of the chain, so all their triples count.
+Forward-backward gives each link's chances, so a text that switches language is
+labelled part by part, and a document's language is the one that most of its
+links' probability goes to.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from unicodedata import category
 
 import numpy as np
 import pyarrow as pa
@@ -25,27 +27,38 @@ FEATURE_BITS = 17
 #: Words that one chain links; longer texts are several chains.
 CHAIN = 64
 _AFFIXES, _TRIPLES = (2, 3, 4), 6
-_LETTER = re.compile(r"[^\W\d_]")
-_LETTER_BYTES = np.zeros(256, dtype=bool)
-_LETTER_BYTES[97:123] = _LETTER_BYTES[128:] = True
 
 
-def word_features(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """The text that each word belongs to, and its feature buckets, one row a word (0: none)."""
-    parts = [t.lower().encode() for t in texts]
-    data = np.frombuffer(b" ".join(parts), dtype=np.uint8)
+def in_words() -> np.ndarray:
+    """For every code point up to the last letter's plane, whether it is a letter or a mark on one."""
+    return np.array([chr(c).isalpha() or category(chr(c))[0] == "M" for c in range(0x40000)])
+
+
+def word_features(texts: list[str], letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The text that each link belongs to, and its feature buckets, one row a link (0: none).
+
+    A word of up to eight characters is one link; each further six characters are another.
+    """
+    parts = [t.lower() for t in texts]
+    joined = " ".join(parts)
     begins = np.cumsum([0] + [len(p) + 1 for p in parts])[:-1]
-    first, last = runs(_LETTER_BYTES[data])
-    slices = [(first, last)]
-    slices += [(first, np.minimum(first + n, last)) for n in _AFFIXES]
-    slices += [(np.maximum(last - n, first), last) for n in _AFFIXES]
-    slices += [(np.minimum(first + i, last), np.minimum(first + i + 3, last)) for i in range(_TRIPLES)]
-    hashes = slice_hashes(data, np.concatenate([s for s, _ in slices]), np.concatenate([e for _, e in slices])).reshape(len(slices), -1)
+    data = np.frombuffer(joined.encode("utf-8", "replace"), dtype=np.uint8)
+    offsets = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
+    codes = np.frombuffer(joined.encode("utf-32-le", "replace"), dtype=np.uint32)
+    begin, end = runs(letters[np.minimum(codes, len(letters) - 1)])
+    links = np.maximum(1, -(-(end - begin - 2) // _TRIPLES))
+    link = np.arange(links.sum()) - np.repeat(np.cumsum(links) - links, links)
+    first, last = np.repeat(begin, links), np.repeat(end, links)
+    is_last, at = link == np.repeat(links, links) - 1, first + _TRIPLES * link
+    slices = [(first, last, link == 0)]
+    slices += [(first, np.minimum(first + n, last), link == 0) for n in _AFFIXES]
+    slices += [(np.maximum(last - n, first), last, is_last) for n in _AFFIXES]
+    slices += [(np.minimum(at + i, last), np.minimum(at + i + 3, last), at + i + 3 <= last) for i in range(_TRIPLES)]
+    starts, ends, given = (np.stack(x) for x in zip(*slices, strict=True))
+    hashes = slice_hashes(data, offsets[starts.ravel()], offsets[ends.ravel()]).reshape(starts.shape)
     kinds = np.minimum(np.arange(len(slices)), 1 + 2 * len(_AFFIXES)).astype(np.uint64)[:, None]  # triples are of one kind
     buckets = (mixed(hashes + kinds) >> np.uint64(64 - FEATURE_BITS)).astype(np.int32)
-    for i in range(_TRIPLES):
-        buckets[len(slices) - _TRIPLES + i, first + i + 3 > last] = 0
-    return np.searchsorted(begins, first, side="right") - 1, buckets.T
+    return np.searchsorted(begins, first, side="right") - 1, np.where(given, buckets, 0).T
 
 
 def chains(owner: np.ndarray) -> tuple[np.ndarray, np.ndarray, int]:
@@ -88,10 +101,11 @@ class LanguageModel:
     labels: list[str]
     weights: np.ndarray
     transitions: np.ndarray
+    letters: np.ndarray = field(default_factory=in_words)
 
     def word_chances(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """The text of each word and its chances of each label."""
-        owner, buckets = word_features(texts)
+        owner, buckets = word_features(texts, self.letters)
         chain, place, n = chains(owner)
         scores = np.zeros((n, CHAIN, len(self.labels)), dtype=np.float32)
         filled = np.zeros((n, CHAIN), dtype=bool)
@@ -119,13 +133,14 @@ class LanguageModel:
 def fit(texts: list[str], languages: list[str], rounds: int = 25, seed: int = 5) -> LanguageModel:
     """Train on texts of one known language each.
 
-    Every text's first chains are used; a fifth of them is spliced with a
-    chain of another language halfway, so that switches are learned too.
+    A fifth of the chains is spliced with a chain of another language halfway,
+    so that switches are learned too.
     """
     labels = sorted(set(languages))
     if not labels:
         return LanguageModel([UNKNOWN], np.zeros((1 << FEATURE_BITS, 1), np.float32), np.zeros((1, 1)))
-    owner, buckets = word_features(texts)
+    letters = in_words()
+    owner, buckets = word_features(texts, letters)
     chain, place, n = chains(owner)
     cells = np.zeros((n, CHAIN, buckets.shape[1]), dtype=np.int32)
     gold, filled = np.zeros((n, CHAIN), dtype=np.int64), np.zeros((n, CHAIN), dtype=bool)
@@ -157,13 +172,14 @@ def fit(texts: list[str], languages: list[str], rounds: int = 25, seed: int = 5)
             seen_steps += step_slope**2
             weights += (0.2 * slope / np.sqrt(seen)).astype(np.float32)
             transitions += 0.2 * step_slope / np.sqrt(seen_steps)
-    return LanguageModel(labels, weights, transitions)
+    return LanguageModel(labels, weights, transitions, letters)
 
 
 def learn(docs: DataFrame, may_learn: Column, docs_per_language: int = 250, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> LanguageModel:
     """Train on about ``docs_per_language`` documents of each language, chosen by a hash of their id.
 
     Only rows where ``may_learn`` holds and text, language and id are given are looked at.
+    The chosen texts count as a whole.
     """
     known = docs.filter(may_learn & F.col(text_col).isNotNull() & F.col(id_col).isNotNull()).select(
         F.col(id_col).alias("id"), F.col(lang_col).cast("string").alias("language"), F.col(text_col).cast("string").alias("text")
@@ -171,7 +187,7 @@ def learn(docs: DataFrame, may_learn: Column, docs_per_language: int = 250, id_c
     chosen = F.lit(False)
     for language, n in known.groupBy("language").count().collect():  # one row per language
         chosen = chosen | ((F.col("language") == language) & (F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < 1_000_000 * docs_per_language / n))
-    sample = known.filter(chosen).select("id", "language", F.substring("text", 1, 3000).alias("text")).toArrow().sort_by("id")
+    sample = known.filter(chosen).select("id", "language", "text").toArrow().sort_by("id")
     return fit(sample["text"].to_pylist(), sample["language"].to_pylist())
 
 
@@ -182,16 +198,17 @@ def identify_languages(docs: DataFrame, model: LanguageModel, id_col: str = "doc
     all that hold a tenth or more, the largest first.  A text that is null or has no letter is ``und``
     with score 0.  Repeated rows get equal results; other columns are ignored.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    # Broadcast values are pickled by reference, so executors get plain arrays and no class of this package.
+    shared = docs.sparkSession.sparkContext.broadcast((model.labels, model.weights, model.transitions, model.letters))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
+        model = LanguageModel(*shared.value)
         for whole in batches:
             sizes = np.cumsum([len(t.as_py() or "") for t in whole.column("text")])
             cuts = [0, *(np.flatnonzero(np.diff(sizes // 1_000_000)) + 1).tolist(), whole.num_rows]  # about a million characters at a time
             for start, end in zip(cuts[:-1], cuts[1:], strict=True):
                 batch = whole.slice(start, end - start)
-                texts = [t if t and _LETTER.search(t) else "" for t in batch.column("text").to_pylist()]
+                texts = [t if t and any(map(str.isalpha, t)) else "" for t in batch.column("text").to_pylist()]
                 owner, chances = model.word_chances(texts)
                 share = np.stack([np.bincount(owner, chances[:, k], len(texts)) for k in range(len(model.labels))], axis=1).astype(np.float64)
                 n = share.sum(axis=1)

@@ -153,11 +153,14 @@ def classify(
     """
     is_bad = (F.col("quality") == 0) | (F.col("toxic") == 1) if is_bad is None else is_bad
     host, section = F.col("source") if host is None else host, F.col("lang") if section is None else section
-    model = docs.sparkSession.sparkContext.broadcast(learn(docs, labels, is_bad, max_labels, id_col, text_col))
+    model = learn(docs, labels, is_bad, max_labels, id_col, text_col)
+    # Broadcast values are pickled by reference, so executors get plain arrays and no class of this package.
+    shared = docs.sparkSession.sparkContext.broadcast((model.words, model.form, model.constant))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = TextModel(*shared.value)
         for batch in batches:
-            odds = [model.value.log_odds(*features(t.as_py())) for t in batch.column("text")]
+            odds = [model.log_odds(*features(t.as_py())) for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("id", "text_key", "site")), pa.array(odds, pa.float64())], ["id", "text_key", "site", "odds"])
 
     text = F.col(text_col).cast("string")

@@ -65,3 +65,13 @@ def test_pipeline_stages_keep_the_columns(spark, data_root):
         docs = spark.createDataFrame(after.toArrow())
     packed = corpus_pipeline.STAGES[-1][1](spark, docs, root)
     assert packed.select("doc_id").distinct().count() == docs.select("doc_id").distinct().count()
+
+
+def test_near_duplicate_stage_goes_by_row_whatever_the_ids(spark):
+    text = lambda k: " ".join(f"w{k}x{i}" for i in range(60))
+    rows = [(5, text(1)), (5, text(1)), (7, text(2)), (7, text(3)), (8, text(3) + " more"), (None, text(4)), (None, text(4)), (None, text(5)), (9, None), (9, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.without_near_duplicates(spark, docs, "")
+    first_words = sorted((r.text or "").split(" ")[0] for r in kept.collect())
+    assert kept.columns == docs.columns and first_words == ["", "", "w1x0", "w2x0", "w3x0", "w4x0", "w5x0"]
+    assert corpus_pipeline.without_near_duplicates(spark, docs.limit(0), "").count() == 0

@@ -4,10 +4,16 @@ All texts, addresses and numbers here are made up for the tests.
 """
 
 import hashlib
+import os
+import subprocess
+import sys
+from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import scorelake
 from scorelake.llm.fingerprints import fingerprint_documents
 from scorelake.llm.language_id import fit, identify_languages, learn
 from scorelake.llm.license_scan import scan_licenses
@@ -24,10 +30,10 @@ def test_languages_of_held_out_documents(spark, data_root):
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     model = learn(frame, ~held_out)
     found = identify_languages(frame.filter(held_out), model).join(frame, F.col("id") == F.col("doc_id"))
-    right, n = found.filter("text RLIKE '[a-z]{20}|( .*){20}'").agg(F.avg((F.col("lang") == F.col("language")).cast("int")), F.count("*")).first()
+    right, n = found.filter("text RLIKE '[a-z]{20}|( [^ \\\\n]*+){20}'").agg(F.avg((F.col("lang") == F.col("language")).cast("int")), F.count("*")).first()
     assert right > 0.98 and n > 100
-    odd = identify_languages(docs(spark, [None, "", "12 + 3!"]), model).collect()
-    assert [(r.language, r.score) for r in odd] == [("und", 0.0)] * 3
+    odd = identify_languages(docs(spark, [None, "", "12 + 3!", "12½ ² Ⅷ ①"]), model).collect()
+    assert [(r.language, r.score) for r in odd] == [("und", 0.0)] * 4
 
 
 def test_code_switched_text_is_labelled_part_by_part():
@@ -37,6 +43,35 @@ def test_code_switched_text_is_labelled_part_by_part():
     assert [model.labels[k] for k in chances.argmax(axis=1)] == ["en"] * 5 + ["de"] * 6
 
 
+def test_text_without_spaces_is_read_to_its_end():
+    shared, one, other = "天地玄黄宇宙洪荒", "日月盈昃辰宿列张寒来暑往", "秋收冬藏闰余成岁律吕调阳"
+    model = fit([(shared + one) * 9] * 4 + [(shared + other) * 9] * 4, ["a"] * 4 + ["b"] * 4)
+    owner, chances = model.word_chances([shared + one * 4, shared + other * 4])
+    assert [model.labels[k] for k in chances[[np.flatnonzero(owner == i)[-1] for i in range(2)]].argmax(axis=1)] == ["a", "b"]
+    assert np.bincount(owner).tolist() == [9, 9]
+
+
+WITHOUT_THE_PACKAGE = """
+import sys
+sys.path.insert(0, {repository!r})
+from scorelake.config import local_session
+from scorelake.llm.language_id import fit, identify_languages
+from scorelake.llm.quality import classify
+spark = local_session(2)
+docs = spark.createDataFrame([(1, "the thing", "s", "en"), (2, "und der", "s", "de")], "doc_id long, text string, source string, lang string")
+found = identify_languages(docs, fit(["the thing that"] * 4 + ["und der die"] * 4, ["en"] * 4 + ["de"] * 4)).collect()
+kept = classify(docs, spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int")).filter("kept").count()
+print("found", [r.language for r in sorted(found)], kept)
+"""
+
+
+def test_executors_need_no_copy_of_the_package(tmp_path):
+    code = WITHOUT_THE_PACKAGE.format(repository=str(Path(scorelake.__file__).parents[1]))
+    elsewhere = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    done = subprocess.run([sys.executable, "-c", code], cwd=tmp_path, env=elsewhere, capture_output=True, text=True, timeout=300)
+    assert "found ['en', 'de'] 2" in done.stdout, done.stderr[-2000:]
+
+
 def test_personal_data_by_pattern(spark):
     texts = [
         "mail a.b@c.example.com, x@y or 10.0.0.255 not 10.0.0.256", "card 4111 1111 1111 1111 call +1 (212) 555-0100.", None, "",

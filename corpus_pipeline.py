@@ -37,9 +37,15 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, data_root: str)
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_root: str) -> DataFrame:
-    """One document of each group of near duplicates, the one with the smallest id."""
-    extra = near_duplicates(docs).filter("NOT kept").select(F.col("id").alias("extra id")).distinct()
-    return docs.join(extra, F.col("doc_id") == F.col("extra id"), "left_anti")
+    """One document of each group of near duplicates, the one that was stored first.
+
+    Rows are told apart by their place, so ids may repeat or be missing: of equal rows
+    one stays, and a text that resembles no other stays whatever its id.  Documents
+    without words resemble nothing.
+    """
+    placed = stored(docs.withColumn("place in input", F.monotonically_increasing_id()), "placed-documents")
+    extra = near_duplicates(placed, id_col="place in input").filter("NOT kept").select(F.col("id").alias("extra place"))
+    return placed.join(extra, F.col("place in input") == F.col("extra place"), "left_anti").drop("place in input")
 
 
 def mixed_by_weight(spark: SparkSession, docs: DataFrame, data_root: str) -> DataFrame:

@@ -3,8 +3,8 @@
 Rows are dealt into shards that fit in memory.  In a shard, each tree gives every
 vector a string of 32 hyperplane signs and keeps these strings sorted, so the
 rows that share a prefix lie side by side.  A query first descends to its longest
-matches, then ascends in all trees at once, one sign at a time, and scores the
-rows that join.  It stops once a row as near as the worst one still wanted would
+matches, then ascends in all trees at once, and scores the rows that join.  It
+stops once a row as near as the worst one still wanted would
 have shared such a prefix in some tree with the chance asked for.  Near copies
 are thus found among a few rows, while vectors without close neighbours make
 the search read more of the shard, in the end all of it.
@@ -67,25 +67,37 @@ class PrefixForest:
         """
         scores, seen = np.full(len(self.ids), -np.inf), np.zeros(len(self.ids), dtype=bool)
         length = np.sqrt(np.square(query / np.abs(query).max()).sum()) * np.abs(query).max() * self.longest * self.unit
-        for prefix in range(self.longest_match(strings), -1, -1):
+        in_one_tree = 1 - (1 - recall) ** (1 / self.trees)  # the chance that makes ``recall`` over all trees
+        itself = np.searchsorted(self.ids, query_id)
+        prefix = self.longest_match(strings)
+        while True:
             rest = np.uint64((1 << (SIGNS - prefix)) - 1)
             first = np.searchsorted(self.strings, strings & ~rest)
             n = np.searchsorted(self.strings, strings | rest, side="right") - first
             if n.sum() <= likely and prefix:
+                prefix -= 1
                 continue
             joined = np.zeros(len(self.ids), dtype=bool)
             joined[self.rows[np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())]] = True
             new = np.flatnonzero(joined & ~seen)
-            seen |= joined
-            scores[new] = np.nan_to_num(np.einsum("ij,j->i", self.vectors[new], query), nan=-np.inf, posinf=np.inf, neginf=-np.inf)
-            seen_self = np.searchsorted(self.ids, query_id)
-            if seen_self < len(self.ids) and self.ids[seen_self] == query_id:
-                scores[seen_self] = -np.inf
-            if prefix and seen.sum() > likely:
-                worst = np.partition(scores, -likely)[-likely]
-                alike = 1 - math.acos(min(1.0, max(-1.0, worst / length))) / math.pi if worst > -np.inf else 0.0
-                if 1 - (1 - alike**prefix) ** self.trees >= recall:
-                    break
+            seen = joined
+            score = np.einsum("ij,j->i", self.vectors[new], query)
+            scores[new] = np.where(np.isnan(score), -np.inf, score)
+            if itself < len(self.ids) and self.ids[itself] == query_id:
+                scores[itself] = -np.inf
+            if prefix == 0:
+                break
+            reached = scores[seen]
+            worst = np.partition(reached, -likely)[-likely] if len(reached) > likely else -np.inf
+            if worst == -np.inf:
+                prefix -= 1
+                continue
+            # Chance that a row as near as the worst one agrees with the query on one sign.
+            alike = 1 - math.acos(min(1.0, max(-1.0, worst / length))) / math.pi
+            enough = SIGNS if alike == 1 else int(math.log(in_one_tree) / math.log(max(alike, 1e-9)))
+            if prefix <= enough:
+                break
+            prefix = (prefix + enough) // 2  # nearer rows on the way allow for a longer prefix
         found = np.flatnonzero(seen & (self.ids != query_id))
         if len(found) > k:
             bar = np.partition(scores[found], -k)[-k]
@@ -121,10 +133,10 @@ def nearest_vectors(
     spark = vectors.sparkSession
     rows = usable_vectors(vectors, id_col, vector_col, F.coalesce(is_query, F.lit(False)).alias("is query")).filter(F.exists("vector", lambda x: x != 0))
     n_rows, n_queries = rows.agg(F.count("*"), F.count_if("is query")).first()
-    shards = max(parts(n_rows, 4096, 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))), math.ceil(n_rows / most_rows))
+    shards = max(parts(n_rows, 8192, 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))), math.ceil(n_rows / most_rows))
     groups = parts(n_queries, 65536, n_queries)
     mean = k / shards
-    likely = min(k, math.ceil(mean + 2 * math.sqrt(mean) + 1))
+    likely = min(k, math.ceil(mean + math.sqrt(mean)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: dict[int, list] = {}

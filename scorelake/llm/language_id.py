@@ -140,10 +140,12 @@ def fit(texts: list[str], languages: list[str], rounds: int = 25, seed: int = 5)
     if not labels:
         return LanguageModel([UNKNOWN], np.zeros((1 << FEATURE_BITS, 1), np.float32), np.zeros((1, 1)))
     letters = in_words()
-    owner, buckets = word_features(texts, letters)
+    found = [word_features(texts[i : i + 50], letters) for i in range(0, len(texts), 50)]  # a few at a time need little memory
+    owner = np.concatenate([links + 50 * i for i, (links, _) in enumerate(found)])
+    buckets = np.concatenate([features for _, features in found])
     chain, place, n = chains(owner)
     cells = np.zeros((n, CHAIN, buckets.shape[1]), dtype=np.int32)
-    gold, filled = np.zeros((n, CHAIN), dtype=np.int64), np.zeros((n, CHAIN), dtype=bool)
+    gold, filled = np.zeros((n, CHAIN), dtype=np.int32), np.zeros((n, CHAIN), dtype=bool)
     number = {name: i for i, name in enumerate(labels)}
     cells[chain, place], filled[chain, place] = buckets, True
     gold[chain, place] = np.array([number[x] for x in languages])[owner]
@@ -157,12 +159,11 @@ def fit(texts: list[str], languages: list[str], rounds: int = 25, seed: int = 5)
     weights = np.zeros((1 << FEATURE_BITS, len(labels)), dtype=np.float32)
     transitions = np.zeros((len(labels), len(labels)))
     seen, seen_steps = np.full(weights.shape, 1e-6, dtype=np.float32), np.full(transitions.shape, 1e-6)
-    wanted = np.eye(len(labels))[gold]
     for _ in range(rounds):
         for part in np.array_split(random.permutation(len(cells)), max(1, len(cells) // 500)):
             used = filled[part]
             chances, steps = forward_backward(weights[cells[part]].sum(axis=2), used, transitions)
-            error = (wanted[part] - chances)[used]
+            error = (np.eye(len(labels))[gold[part]] - chances)[used]
             at = cells[part][used]
             slope = np.stack([np.bincount(at.ravel(), np.repeat(error[:, k], at.shape[1]), len(weights)) for k in range(len(labels))], axis=1) / len(part)
             pair = gold[part][:, :-1][used[:, 1:]] * len(labels) + gold[part][:, 1:][used[:, 1:]]

@@ -13,6 +13,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from scorelake.config import shared_dir
 from scorelake.functions.columns import ratio
 from scorelake.plans.basketball_loads import GAME_KEY, GAME_ORDER, game_log_rows
 from scorelake.operators.versions import first_per_key
@@ -127,15 +128,36 @@ def _elo(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     )
 
 
+def leagues(games: DataFrame) -> DataFrame:
+    """``team_id, league``: the lowest id of all teams that a chain of ``winner, loser`` games connects.
+
+    Every pass takes the lowest league among a team's opponents and then that league's own,
+    so the number of passes grows with the logarithm of the longest chain.
+    """
+    shared_dir(games.sparkSession)  # where checkpoints go
+    pair = lambda a, b: games.select(F.col(a).alias("team_id"), F.col(b).alias("opponent"))
+    met = pair("winner", "loser").unionByName(pair("loser", "winner")).distinct().checkpoint()
+    found = met.groupBy("team_id").agg(F.least("team_id", F.min("opponent")).alias("league")).checkpoint()
+    while True:
+        league_of = lambda team: found.select(F.col("team_id").alias(team), F.col("league").alias(f"league of {team}"))
+        lowest = met.join(league_of("opponent"), "opponent").groupBy("team_id").agg(F.min("league of opponent").alias("lowest"))
+        near = found.join(lowest, "team_id").select("team_id", F.col("league").alias("before"), F.least("league", "lowest").alias("league"))
+        step = near.join(league_of("league"), "league").select("team_id", "before", F.least("league", "league of league").alias("league")).checkpoint()
+        if step.filter("league < before").isEmpty():
+            return found
+        found = step.drop("before")
+
+
 def team_elo_ratings(games: DataFrame) -> DataFrame:
     """Elo ratings after the last game, updated game by game in date order.
 
-    The update is a recurrence over the league's whole schedule in order, so
-    it runs as one task over one compact row per decided game (a league
-    schedule is thousands of games per season and does not grow with shot
-    volume).  The task streams through the games in order and holds one rating
-    per team.  Everything before it -- decoding, de-duplication, pairing the
-    two team rows of a game -- is distributed.
+    The update is a recurrence over a league's whole schedule in order.  Teams that no
+    chain of games connects never touch each other's ratings, so each league is
+    rated in a task of its own, which streams through its games and holds one
+    rating per team.
     """
-    compact = decided_games(games).repartition(1).sortWithinPartitions(F.col("game_date").asc_nulls_last(), "game_id")
-    return compact.mapInPandas(_elo, "team_id bigint, rating double, games bigint")
+    shared_dir(games.sparkSession)
+    decided = decided_games(games).checkpoint()
+    dealt = decided.join(leagues(decided).withColumnRenamed("team_id", "winner"), "winner").repartition("league")
+    ordered = dealt.sortWithinPartitions(F.col("game_date").asc_nulls_last(), "game_id")
+    return ordered.select("winner", "loser").mapInPandas(_elo, "team_id bigint, rating double, games bigint")

@@ -17,7 +17,7 @@ from scorelake.operators import quality
 from scorelake.operators.documents import append_documents
 from scorelake.operators.tables import TableStore
 from scorelake.plans import basketball_loads as bl
-from scorelake.plans import feeds, fixtures, football, game_log, payloads, players, possessions, shooting, zone_report
+from scorelake.plans import feeds, fixtures, football, game_log, payload_changes, payloads, players, possessions, shooting, zone_report
 from scorelake.plans.basketball_loads import SEASON
 from scorelake.sources.landed import read_landed
 from scorelake.operators.versions import latest_per_key
@@ -497,9 +497,20 @@ def payload_refetch_verification(spark: SparkSession, data_root: str) -> DataFra
     return payloads.refetch_verification(_t(spark, data_root, "fetched_payloads"))
 
 
+def _all_payloads(spark: SparkSession, data_root: str) -> DataFrame:
+    return _t(spark, data_root, "fetched_payloads").unionByName(_t(spark, data_root, "refetched_payloads"))
+
+
 def event_file_arrival_status(spark: SparkSession, data_root: str, event_type: str = football.EVENT_TYPE) -> DataFrame:
-    both = _t(spark, data_root, "fetched_payloads").unionByName(_t(spark, data_root, "refetched_payloads"))
-    return payloads.event_file_arrival_status(both, event_type)
+    return payloads.event_file_arrival_status(_all_payloads(spark, data_root), event_type)
+
+
+def payload_field_drift(spark: SparkSession, data_root: str) -> DataFrame:
+    return payload_changes.field_drift(_all_payloads(spark, data_root))
+
+
+def lineup_revision_report(spark: SparkSession, data_root: str) -> DataFrame:
+    return payload_changes.document_revisions(_all_payloads(spark, data_root))
 
 
 def player_vs_published_averages(spark: SparkSession, data_root: str) -> DataFrame:

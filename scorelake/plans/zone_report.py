@@ -173,6 +173,12 @@ def materialize_report(report: DataFrame, path: str) -> DataFrame:
     return report.sparkSession.read.parquet(path)
 
 
+def catalog_report(report: DataFrame, table: str) -> DataFrame:
+    """Store the report as a new catalog table, to be queried by name; fail if ``table`` exists."""
+    report.write.mode("errorifexists").format("parquet").saveAsTable(table)
+    return report.sparkSession.table(table)
+
+
 def export_report_csv(report: DataFrame, path: str) -> DataFrame:
     """Write the report as a headed, UTF-8, comma-separated CSV folder and read it back
     with the report's column types (NULL is an empty field, inner quotes are doubled)."""

@@ -4,7 +4,8 @@ Landed documents keep their nesting (structs and lists).  An event's match is
 known only from the file it came in (``events/{match_id}.json``); a match
 list's competition and season only from ``matches/{competition}/{season}.json``.
 Folders of raw JSON payloads are read with ``read_match_payloads`` and
-``read_event_payloads``, which give the columns of the landed Parquet tables.
+``read_event_payloads``, which give the columns of the landed Parquet tables, or with
+``read_documents_and_faults`` where files may be damaged or carry undeclared fields.
 """
 
 from __future__ import annotations
@@ -41,6 +42,23 @@ def read_match_payloads(spark: SparkSession, folder: str, schema=None) -> DataFr
     return docs.withColumn("source_file", F.regexp_extract("file_path", r"matches/[^/]+/[^/]+\.json$", 0)).drop("file_path")
 
 
+def read_documents_and_faults(spark: SparkSession, path: str, fields: str) -> tuple[DataFrame, DataFrame]:
+    """Documents of the JSON array files at ``path``, and the files that are no JSON array.
+
+    Documents get the columns of ``fields`` (a DDL list), so no file is read to infer a
+    schema, and ``document``, a VARIANT of all that the source sent: fields that nobody
+    declared are read from it with ``variant_get``.  The second table names each
+    damaged file in ``file_path``; the others load without it.
+    """
+    files = spark.read.text(path, wholetext=True).select(
+        "value", F.col("_metadata.file_path").alias("file_path"), F.col("_metadata.file_modification_time").alias("fetched_at")
+    )
+    whole = F.json_array_length("value").isNotNull()
+    texts = files.filter(whole).select("file_path", "fetched_at", F.explode(F.from_json("value", "array<string>")).alias("text"))
+    documents = texts.select(F.from_json("text", fields).alias("typed"), F.try_parse_json("text").alias("document"), "file_path", "fetched_at")
+    return documents.select("typed.*", "document", "file_path", "fetched_at"), files.filter(~whole).select("file_path", "fetched_at")
+
+
 def matches_of(feed: DataFrame, competition_id: int, season_id: int) -> DataFrame:
     """Match records landed from one competition season's match list."""
     return feed.filter(

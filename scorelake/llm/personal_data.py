@@ -32,7 +32,8 @@ IP = r"(?=[0-9])(?:\G|(?<![0-9]))[0-9]++(?:\.[0-9]++){3}"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 _BYTE_PARTS = r"^(?:0*(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]{1,2})(?:\.|$)){4}$"
-_CONTEXT = 60
+#: Adding to a list copies it, so the matches of a text are walked in blocks of this many.
+_BLOCK = 256
 #: What words and identifiers are made of: letters, their marks, and digits.
 _IN_WORD = r"[\p{L}\p{M}\p{N}]"
 
@@ -62,11 +63,20 @@ def _located(text: Column, pattern: Column, kind: int, valid: Callable[[Column],
         kept = F.when(valid(pair["match"]), F.concat(state["spans"], span)).otherwise(state["spans"])
         return F.struct(end.alias("at"), kept.alias("spans"))
 
+    def add_block(state: Column, block: Column) -> Column:
+        start = F.struct(state["at"].alias("at"), nothing.alias("spans"))
+        walked = F.array(F.aggregate(block, start, step))
+        return F.get(F.transform(walked, lambda w: F.struct(w["at"].alias("at"), F.concat(state["blocks"], F.array(w["spans"])).alias("blocks"))), 0)
+
+    def walk_blocks(pairs: Column) -> Column:
+        blocks = F.transform(F.sequence(F.lit(0), F.size(pairs) - 1, F.lit(_BLOCK)), lambda first: F.slice(pairs, first + 1, _BLOCK))
+        start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPAN}>").alias("blocks"))
+        return F.flatten(F.aggregate(blocks, start, add_block, lambda s: s["blocks"]))
+
     def walk(found: Column) -> Column:
         gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found))
         pairs = F.zip_with(found, gaps, lambda match, gap: F.struct(match.alias("match"), gap.alias("gap")))
-        start = F.struct(F.lit(0).alias("at"), nothing.alias("spans"))
-        return F.when(F.size(found) > 0, F.aggregate(pairs, start, step, lambda s: s["spans"])).otherwise(nothing)
+        return F.when(F.size(found) > 0, F.get(F.transform(F.array(pairs), walk_blocks), 0)).otherwise(nothing)
 
     # A list of one, so that the matches are searched for once and used three times.
     return F.get(F.transform(F.array(F.regexp_extract_all(text, pattern, F.lit(0))), walk), 0)
@@ -85,14 +95,14 @@ def pattern_spans(text: Column) -> Column:
     ))
 
 
-def _disclosing_words(found: DataFrame, rows: DataFrame, min_texts: int, min_share: float, min_bits: float) -> tuple[DataFrame, DataFrame]:
+def _disclosing_words(found: DataFrame, rows: DataFrame, min_texts: int, min_share: float, min_bits: float, context: int) -> tuple[DataFrame, DataFrame]:
     """Words that reveal a protected value (``word, share``), and the documents with candidate words."""
     span = F.col("span")
     # One character more than the context tells whether its edge cuts a word.
-    before = F.substring(F.col("text"), F.greatest(span["start"] - _CONTEXT - 1, F.lit(0)) + 1, F.least(span["start"], F.lit(_CONTEXT + 1)))
-    before = F.when(span["start"] > _CONTEXT, F.regexp_replace(before, f"^{_IN_WORD}+", "")).otherwise(before)
-    after = F.substring(F.col("text"), span["end"] + 1, F.lit(_CONTEXT + 1))
-    after = F.when(F.length(after) > _CONTEXT, F.regexp_replace(after, f"(?<!{_IN_WORD}){_IN_WORD}+$", "")).otherwise(after)
+    before = F.substring(F.col("text"), F.greatest(span["start"] - context - 1, F.lit(0)) + 1, F.least(span["start"], F.lit(context + 1)))
+    before = F.when(span["start"] > context, F.regexp_replace(before, f"^{_IN_WORD}+", "")).otherwise(before)
+    after = F.substring(F.col("text"), span["end"] + 1, F.lit(context + 1))
+    after = F.when(F.length(after) > context, F.regexp_replace(after, f"(?<!{_IN_WORD}){_IN_WORD}+$", "")).otherwise(after)
     value = F.lower(F.substring(F.col("text"), span["start"] + 1, span["end"] - span["start"]))
     spans = found.select(F.col("doc.text_key").alias("text_key"), "text", F.explode("spans").alias("span"))
     n_texts, = rows.agg(F.count_distinct("doc.text_key")).first()
@@ -137,6 +147,7 @@ def find_personal_data(
     min_share: float = 0.5,
     remove_share: float = 0.9,
     min_bits: float = 3.0,
+    context: int = 250,
     id_col: str = "doc_id",
     text_col: str = "text",
 ) -> DataFrame:
@@ -144,8 +155,8 @@ def find_personal_data(
 
     ``spans`` lists ``start, kind, end`` in code points (end exclusive), ordered by
     start and kind; ``kind`` counts ``KINDS`` from 0.  A word or
-    identifier that stands beside a protected value somewhere is disclosing if at
-    least ``min_texts`` different texts hold both, wherever in the text, those are
+    identifier that stands within ``context`` code points of a protected value in some
+    text is disclosing if at least ``min_texts`` different texts hold both, wherever in the text, those are
     at least ``min_share`` of the texts with the word, and it tells at least ``min_bits`` about the value; from ``remove_share`` on it is to be removed, below
     to be generalised.  Repeated texts are evidence once.  A null text has no
     spans; rows that repeat an id are searched each for themselves.
@@ -153,7 +164,7 @@ def find_personal_data(
     text = F.col(text_col).cast("string")
     rows = docs.select(row_key(id_col, text_col).alias("doc"), F.coalesce(text, F.lit("")).alias("text"))
     found = stored(rows.withColumn("spans", pattern_spans(F.col("text"))).filter(F.size("spans") > 0), "protected-values")
-    revealing, holders = _disclosing_words(found, rows, min_texts, min_share, min_bits)
+    revealing, holders = _disclosing_words(found, rows, min_texts, min_share, min_bits, context)
     told = (
         holders.join(revealing, "word")
         .groupBy("doc").agg(F.collect_set(F.struct("word", (F.col("share") >= remove_share).alias("remove"))).alias("words"))

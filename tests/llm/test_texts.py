@@ -100,6 +100,18 @@ def test_words_that_reveal_an_address_count_by_text(spark):
     assert found[4] == "remove:0:3,remove:4:6,email:207:221" and found[10] == ""
 
 
+def test_words_far_from_an_address_are_found_within_the_context(spark):
+    far = " and so on" * 20  # 200 characters
+    texts = [f"Zorvanek{far} z@shop.example {i}" for i in range(4)] + [f"and so on {i}" for i in range(60)]
+    spans = lambda **limits: find_personal_data(docs(spark, texts), **limits).filter("id = 0").select(spans_as_text(F.col("spans"))).first()[0]
+    assert spans() == "remove:0:8,email:209:223" and spans(context=60) == "email:209:223"
+
+
+def test_every_address_of_a_long_list_is_placed(spark):
+    found = find_personal_data(docs(spark, ["é a@b.cc," * 20_000])).first().spans
+    assert [(s.start, s.end) for s in found] == [(9 * i + 2, 9 * i + 8) for i in range(20_000)]
+
+
 def test_license_notices(spark):
     texts = [
         "Under the MIT License. Again under the mit-license!", "CC BY-NC 4.0", "apache license version 3", None,

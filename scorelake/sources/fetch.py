@@ -38,15 +38,9 @@ def fetch_by_key(
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            out = [fetcher(p) for p in b["path"]]
-            yield pd.DataFrame(
-                {
-                    "request_key": b["request_key"],
-                    "path": b["path"],
-                    "status_code": [int(s) for s, _ in out],
-                    "body": [body for _, body in out],
-                }
-            )
+            for key, path in zip(b["request_key"], b["path"]):  # one body at a time is held in memory
+                status, body = fetcher(path)
+                yield pd.DataFrame({"request_key": [key], "path": [path], "status_code": [int(status)], "body": [body]})
 
     return todo.mapInPandas(run, FETCH_SCHEMA)
 

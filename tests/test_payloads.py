@@ -87,6 +87,28 @@ def test_failing_requests_are_retried_and_later_runs_ask_only_for_the_rest(spark
     assert history == {"good": (1, 1, None, 200), "late": (3, 2, "c3", 200), "broken": (4, None, None, None), "lost": (4, None, None, 404)}
 
 
+def counted_bodies():
+    """A source of made-up bodies, and the number of its bodies that a task still holds."""
+    held = []
+
+    class Body(str):
+        def __del__(self):
+            held.pop()
+
+    def body(text):
+        held.append(1)
+        return Body(text)
+
+    return body, lambda: len(held)
+
+
+def test_few_fetched_bodies_are_held_at_a_time(spark):
+    body, held = counted_bodies()
+    paths = spark.range(50).selectExpr("'events' AS feed", "concat('p', id) AS path").coalesce(1)
+    fetched = fetch_by_key(paths, "path", "path", lambda path: (held(), body(path)), partitions=1).collect()
+    assert len(fetched) == 50 and all(r.body == r.path for r in fetched) and max(r.status_code for r in fetched) < 5
+
+
 def test_event_files_are_told_apart(spark):
     listed = json.dumps([{"match_id": n} for n in range(1, 8)])
     rows = landed(spark, [

@@ -6,6 +6,9 @@ order of keys never count as a change.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -51,6 +54,17 @@ def _documents(body: str, key: str) -> list[tuple[str, str]]:
     return list(found.items())
 
 
+def _documents_of_bodies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The documents of each body; parsed JSON takes many times its text, so one body at a time is held."""
+    for batch in batches:
+        for at in range(batch.num_rows):
+            payload = batch.slice(at, 1).to_pylist()[0]
+            found = _documents(payload["body"], payload["document_key"])
+            columns = [[payload["payload_id"]] * len(found), [name for name, _ in found], [document for _, document in found]]
+            types = [pa.int64(), pa.string(), pa.string()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["payload_id", "document_id", "document"])
+
+
 def _changes(old: str | None, new: str | None) -> list[tuple[str, str, str | None, str | None]]:
     if old is None or new is None:
         return [("", "added" if old is None else "removed", old, new)]
@@ -81,8 +95,8 @@ def document_revisions(payloads: DataFrame) -> DataFrame:
     key = F.col("feed")
     for feed, name in DOCUMENT_KEYS.items():
         key = F.when(F.col("feed") == feed, name).otherwise(key)
-    documents = F.udf(_documents, "array<struct<document_id: string, document: string>>", useArrow=True)
-    held = intact.dropDuplicates(["payload_id"]).select("payload_id", F.explode(documents("body", key)).alias("held")).select("payload_id", "held.*")
+    bodies = intact.dropDuplicates(["payload_id"]).select("payload_id", "body", key.alias("document_key"))
+    held = bodies.mapInArrow(_documents_of_bodies, "payload_id bigint, document_id string, document string")
     side = lambda name: held.withColumnsRenamed({"payload_id": f"{name}_payload_id", "document": name}).join(pairs, f"{name}_payload_id")
     both = side("old").join(side("new"), ["path", "old_payload_id", "new_payload_id", "document_id"], "full_outer")
     changes = F.udf(_changes, "array<struct<field: string, change: string, old_value: string, new_value: string>>", useArrow=True)

@@ -2,6 +2,7 @@
 
 import json
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from scorelake.functions.json_text import parse, spelled
 from scorelake.operators.documents import insert_new_documents
 from scorelake.operators.tables import TableStore
-from scorelake.plans.payload_changes import document_revisions, field_drift
+from scorelake.plans.payload_changes import _documents_of_bodies, document_revisions, field_drift
 from scorelake.plans.payloads import EVENT_FIELDS
 from scorelake.plans.zone_report import catalog_report
 from scorelake.sources.documents import read_documents_and_faults
@@ -50,6 +51,15 @@ def test_revisions_of_documents(spark):
     assert document_revisions(landed(spark, rows).limit(0)).count() == 0
 
 
+def test_bodies_are_taken_apart_one_at_a_time():
+    bodies = ['[{"id": "a", "n": 1.0}, {"id": "a"}, {"n": 2}, {"id": 7}]', "[]", '[{"id": "b"}]']
+    batch = pa.RecordBatch.from_pydict({"payload_id": [1, 2, None], "body": bodies, "document_key": ["id"] * 3})
+    found = [part.to_pylist() for part in _documents_of_bodies(iter([batch]))]
+    assert [[(d["payload_id"], d["document_id"], d["document"]) for d in part] for part in found] == [
+        [(1, "a", '{"id":"a","n":1}'), (1, "7", '{"id":7}')], [], [(None, "b", '{"id":"b"}')]
+    ]
+
+
 def test_damaged_files_are_named_and_undeclared_fields_kept(spark, store_root, tmp_path):
     (tmp_path / "7.json").write_text('[{"id": "a", "minute": 3, "weather": {"wind": 4}}, {"id": "b", "minute": "late"}]')
     (tmp_path / "8.json").write_text('[{"id": "c"}, {"id": ')

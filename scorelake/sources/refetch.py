@@ -83,9 +83,8 @@ def fetch_missing(
     def requests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         names = [part.split()[0] for part in FETCHES.split(", ")]
         for batch in batches:
-            for at in range(0, len(batch), 100):  # few bodies at a time are held in memory
-                rows = [request(row) for _, row in batch.iloc[at : at + 100].iterrows()]
-                yield pd.DataFrame(rows, columns=names).astype({"status_code": "Int64"})
+            for _, row in batch.iterrows():  # one body at a time is held in memory
+                yield pd.DataFrame([request(row)], columns=names).astype({"status_code": "Int64"})
 
     todo = todo.repartition(tasks, *KEY) if tasks else todo.repartition(*KEY)
     append_documents(store, table, todo.mapInPandas(requests, FETCHES).withColumn("run", F.lit(run).cast("bigint")))

@@ -109,6 +109,15 @@ def test_few_fetched_bodies_are_held_at_a_time(spark):
     assert len(fetched) == 50 and all(r.body == r.path for r in fetched) and max(r.status_code for r in fetched) < 5
 
 
+def test_few_bodies_of_a_resumable_fetch_are_held_at_a_time(spark, store_root):
+    body, held = counted_bodies()
+    paths = spark.range(50).selectExpr("'events' AS feed", "concat('p', id) AS path").coalesce(1)
+    store = TableStore(spark, store_root)
+    fetch_missing(store, "fetches", paths, lambda row, n: Response(200, body(row["path"]), source_id=str(held())), tasks=1)
+    landed_rows = landed_payloads(store, "fetches").collect()
+    assert len(landed_rows) == 50 and max(int(r.source_id) for r in landed_rows) < 5
+
+
 def test_event_files_are_told_apart(spark):
     listed = json.dumps([{"match_id": n} for n in range(1, 8)])
     rows = landed(spark, [

@@ -73,11 +73,16 @@ class KeyedTable:
         return insert_ignore(self.stored_rows(groups), batch, self.keys, order)
 
     def _aligned(self, rows: DataFrame) -> DataFrame:
-        """``rows`` with the table's columns, one task for each bucket."""
+        """``rows`` with the table's columns, dealt by group and bucket.
+
+        A group's bucket is one file, or several where it is large: adaptive execution
+        sizes the tasks, so that what a task sorts does not grow with the table.
+        """
         spark = rows.sparkSession
         buckets = int(spark.sql(f"DESCRIBE EXTENDED {self.name}").filter("col_name = 'Num Buckets'").first()["data_type"])
         aligned = TableStore._align(rows.withColumn(GROUP, F.expr(self.group)), spark.table(self.name).schema)
-        return aligned.repartition(buckets, *self.keys)
+        dealt = aligned.withColumn("__bucket", F.pmod(F.hash(*self.keys), F.lit(buckets))).hint("rebalance", GROUP, "__bucket")
+        return dealt.drop("__bucket")
 
     def _replace_groups(self, rows: DataFrame) -> None:
         """Replace the folders of the groups in ``rows``, and no others.

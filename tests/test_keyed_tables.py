@@ -4,6 +4,7 @@ import uuid
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from scorelake.operators.keyed_tables import GROUP, KeyedTable
 from scorelake.operators.tables import TableStore
@@ -71,3 +72,15 @@ def test_stored_rows_are_pruned_and_not_shuffled(spark, table, capsys):
             step, depth = line, len(line) - len(line.lstrip(" :+-"))
             assert "Exchange" not in step
     assert "Bucketed: true" in plan and "PartitionFilters: [isnotnull(key_group" in plan
+
+
+def test_tasks_of_a_write_are_sized_by_its_rows(spark, table, capsys):
+    rows = spark.range(20000).selectExpr("int(id % 6) AS team", "id AS shot", "id AS at", "sha2(string(id), 512) AS zone")
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "64k")
+    try:
+        tasks = {r.task for r in table._aligned(rows).select("zone", F.spark_partition_id().alias("task")).collect()}
+    finally:
+        spark.conf.set(size, before)
+    assert len(tasks) > 4  # the table has four buckets

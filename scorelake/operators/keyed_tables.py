@@ -45,7 +45,7 @@ class KeyedTable:
     def create(self, rows: DataFrame, buckets: int, path: str | None = None) -> KeyedTable:
         """Create the empty table for rows like ``rows``; fails if it exists.
 
-        ``buckets`` is the number of files in a group, and of tasks in a join with
+        ``buckets`` is the least number of files in a large group, and of tasks in a join with
         the table.  ``path`` places the files outside the warehouse.
         """
         rows = conform_types(rows)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from scorelake.operators.documents import append_documents
 from scorelake.operators.tables import TableStore
+from scorelake.operators.versions import latest_per_key
 
 
 def rows(df, *cols):
@@ -116,3 +117,12 @@ def test_stopped_backfill_can_be_run_again(spark, store_root, monkeypatch, stop_
         store.load("t", batch, ["k"])
     store.load("t", batch, ["k"])
     assert rows(store.read("t"), "k", "v", "w") == [(1, "a", "new"), (2, "b", None)]
+
+
+def test_latest_versions_are_dealt_by_key_before_they_are_sorted(spark, capsys):
+    rows = spark.createDataFrame([(1, 1, "old"), (1, 2, "new"), (None, 1, "old"), (None, 3, "new")], "k long, at long, state string")
+    latest = latest_per_key(rows, ["k"], "at")
+    latest.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "Sort [" not in plan[plan.index("Exchange") :]
+    assert sorted(map(tuple, latest.collect()), key=str) == [(1, 2, "new"), (None, 3, "new")]

@@ -11,7 +11,7 @@ from scorelake.operators.tables import TableStore
 from scorelake.plans import football, jobs
 from scorelake.plans.shooting import current_shots
 from scorelake.streaming.event_stream import landed_stream, start_event_stream
-from scorelake.streaming.shot_counts import merge_shot_batch, shot_counts, start_shot_count_stream
+from scorelake.streaming.shot_counts import merge_due, merge_shot_batch, shot_counts, start_shot_count_stream
 from tests.test_events import _events
 
 
@@ -94,3 +94,15 @@ def test_repeats_of_a_shot_with_half_a_key_count_once(spark):
     for epoch, made in enumerate((1, 1, 0)):
         merge_shot_batch(root, spark.createDataFrame([_shot("g1", None, 7, "Mid-Range", made, epoch // 2)], SHOT_SCHEMA), epoch)
     assert [(r.attempts, r.made) for r in shot_counts(spark, root).collect()] == [(1, 0)]
+
+
+def test_counts_are_right_after_each_epoch_though_few_read_the_log(spark):
+    root = new_run_dir(spark, "t_few_merges")
+    for epoch in range(7):
+        # every epoch lands a new shot and turns the first one from make to miss or back
+        rows = [_shot("g1", 0, 7, "Mid-Range", epoch % 2, epoch), _shot("g1", epoch + 1, 7, "Mid-Range", 0, epoch)]
+        merge_shot_batch(root, spark.createDataFrame(rows, SHOT_SCHEMA), epoch)
+        assert [(r.attempts, r.made) for r in shot_counts(spark, root).collect()] == [(epoch + 2, epoch % 2)]
+    merged = {r.epoch for r in spark.read.text(f"{root}/merged").select("epoch").collect()}
+    assert merged == {e for e in range(7) if merge_due(e)} and len(merged) < 7
+    assert sum(map(merge_due, range(1000))) < 20

@@ -38,14 +38,19 @@ def append_documents(store: TableStore, table: str, docs: DataFrame) -> int:
 
 
 def unseen_documents(store: TableStore, table: str, docs: DataFrame, key: str) -> DataFrame:
-    """The documents that are not stored: by ``key`` or, where they have none, by all their fields."""
+    """The documents that are not stored: by ``key`` or, where they have none, by all their fields.
+
+    Only the stored keys that ``docs`` hold too are compared, so that what a small load
+    moves does not grow with the collection.
+    """
     spec = store.spec(table)
     if spec is None:
         return docs
     known, unnamed = store._read(spec), F.col(key).isNull()
     shared = [c for c in known.columns if c in docs.columns]
     whole = F.sha2(F.to_json(F.struct(*[F.col(f"`{c}`") for c in shared])), 256)  # leaves NULL fields out
-    named = docs.filter(~unnamed).join(known.select(key), key, "left_anti")
+    repeated = known.select(key).join(docs.select(key), key, "left_semi")
+    named = docs.filter(~unnamed).join(repeated, key, "left_anti")
     stored_whole = known.filter(unnamed).select(whole.alias("stored document"))
     return named.unionByName(docs.filter(unnamed).join(stored_whole, whole == F.col("stored document"), "left_anti"))
 

@@ -34,7 +34,7 @@ def landed_stream(spark: SparkSession, path: str, schema, files_per_batch: int =
 
 def merge_event_batch(store: TableStore, events_table: str, batch: DataFrame, event_type: str = EVENT_TYPE, violations_table: str = "violations", epoch: int = 0) -> None:
     typed = typed_events(batch, event_type)
-    best = reshape_event_documents(one_per_id(typed))
+    best = reshape_event_documents(one_per_id(typed)).checkpoint(eager=True)  # worked out once, as it is compared and stored
     if not store.exists(violations_table) or store.read(violations_table).filter(F.col("epoch") == epoch).isEmpty():
         append_documents(store, violations_table, location_violations(typed).withColumn("epoch", F.lit(epoch).cast("long")))
     spec = store.spec(events_table)
@@ -42,9 +42,10 @@ def merge_event_batch(store: TableStore, events_table: str, batch: DataFrame, ev
         append_documents(store, events_table, best)
         return
     stored = store._read(spec).select("id", F.col("match_id").alias("stored_match"))
-    lower = best.join(stored, "id").filter(F.col("match_id") < F.col("stored_match")).drop("stored_match")
-    if not lower.isEmpty():
-        lower = lower.checkpoint(eager=True)
+    repeated = stored.join(best.select("id"), "id", "left_semi")
+    moved = best.select("id", "match_id").join(repeated, "id").filter(F.col("match_id") < F.col("stored_match")).select("id")
+    if not moved.isEmpty():
+        lower = best.join(moved, "id", "left_semi").checkpoint(eager=True)
         keep = store._read(spec).join(lower.select("id"), "id", "left_anti")
         store.replace_data(spec, keep.unionByName(lower, allowMissingColumns=True))
     insert_new_documents(store, events_table, best, "id")

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from scorelake.config import new_run_dir
+from scorelake.operators.documents import append_documents, unseen_documents
 from scorelake.operators.tables import TableStore
 from scorelake.plans import football, jobs
 from scorelake.plans.shooting import current_shots
@@ -106,3 +107,14 @@ def test_counts_are_right_after_each_epoch_though_few_read_the_log(spark):
     merged = {r.epoch for r in spark.read.text(f"{root}/merged").select("epoch").collect()}
     assert merged == {e for e in range(7) if merge_due(e)} and len(merged) < 7
     assert sum(map(merge_due, range(1000))) < 20
+
+
+def test_a_small_load_is_not_sent_the_ids_of_all_stored_events(spark, capsys):
+    store = TableStore(spark, new_run_dir(spark, "t_ids"))
+    append_documents(store, "events", spark.range(1000).selectExpr("CAST(id AS string) AS id", "1L AS match_id"))
+    fresh = unseen_documents(store, "events", spark.createDataFrame([("7", 1), ("new", 1)], "id string, match_id long"), "id")
+    fresh.explain()
+    plan = capsys.readouterr().out
+    assert [r.id for r in fresh.collect()] == ["new"]
+    # only the stored ids that the load repeats reach the comparison that drops them
+    assert "LeftSemi" in plan[plan.index("LeftAnti") :]

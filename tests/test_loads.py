@@ -8,7 +8,7 @@ from scorelake.config import new_run_dir
 from scorelake.operators.tables import TableStore
 from scorelake.plans import basketball_loads as bl
 from scorelake.plans import jobs
-from scorelake.plans.shooting import load_validated_shots, write_partitioned_shots
+from scorelake.plans.shooting import load_validated_shots, shots_with_reasons, write_partitioned_shots
 from scorelake.plans.zone_report import zone_shooting_report
 from scorelake.sources.result_sets import decode_result_set
 
@@ -100,3 +100,17 @@ def test_a_corrected_shot_leaves_the_quarantine(spark, store_root):
         load_validated_shots(store, spark.createDataFrame([("g", 1, 5, 1, "s", "Mid-Range", made), ("g", 2, 6, 2, "s", None, None)], schema), teams, bio)
         assert store.read("shots").count() == n_good and store.read("quarantine").count() == 2 - n_good
     assert store.read("quarantine").first().reasons == ["missing_result", "missing_zone", "unknown_player", "unknown_team"]
+
+
+def test_shots_of_a_frequent_player_stay_in_many_tasks(spark):
+    shots = spark.range(400).selectExpr("id AS game_event_id", "5L AS player_id", "'s' AS season", "1L AS team_id", "'Mid-Range' AS shot_zone_basic", "1L AS shot_made_flag")
+    teams, bio = spark.createDataFrame([(1,)], "id long"), spark.createDataFrame([(6, "s")], "player_id long, season string")
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        checked = shots_with_reasons(shots.repartition(4, "game_event_id"), teams, bio)
+        tasks = checked.groupBy(F.spark_partition_id()).count().collect()
+        assert len(tasks) == 4 and sum(r["count"] for r in tasks) == 400
+        assert [tuple(r.reasons) for r in checked.select("reasons").distinct().collect()] == [("unknown_player",)]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from scorelake.operators.documents import append_documents
 from scorelake.operators.tables import TableStore
+from scorelake.operators import versions
 from scorelake.operators.versions import latest_per_key
 
 
@@ -126,3 +127,11 @@ def test_latest_versions_are_dealt_by_key_before_they_are_sorted(spark, capsys):
     plan = capsys.readouterr().out
     assert plan.count("Exchange") == 1 and "Sort [" not in plan[plan.index("Exchange") :]
     assert sorted(map(tuple, latest.collect()), key=str) == [(1, 2, "new"), (None, 3, "new")]
+
+
+def test_large_tables_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(versions, "ROWS_PER_TASK", 10)
+    rows = spark.range(1001).selectExpr("id % 1000 AS k", "id AS at")
+    latest = latest_per_key(rows, ["k"], "at", versions.tasks_for(rows))
+    assert latest.rdd.getNumPartitions() == 101 and latest.count() == 1000
+    assert latest.filter("k = 0").first().at == 1000
